@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import storage
-from ratingkit.operators import als, catalogue, metrics, prepare, topk, tuning
+from ratingkit.operators import als, catalogue, classify, keys, metrics, prepare, topk, tuning
 from ratingkit.plans import jokes
 from ratingkit.sources import sinks, tables
 
@@ -248,3 +248,33 @@ def joke_onboarding_recommendations(spark: SparkSession, folder: str, k: int = 5
                                     max_queries=max_users)
     return best.join(enc.users, "uid").join(enc.items, "iid").select(
         "user_id", "rank", "joke_id", "score")
+
+
+# ---------------------------------------------------------------- classifier
+
+
+def rating_classifier_job(spark: SparkSession, folder: str, seed: int = 42,
+                          train_share: float = 0.7, out: str | None = None) -> DataFrame:
+    """Treat each valid rating as one of eleven classes and classify it from the
+    reader id and the book's dictionary id, on a 70/30 split by pair.
+
+    Writes the split assignment, the fitted classifier and the metric row.
+    """
+    base = out or storage.run_folder(spark, "rating_classifier_job")
+    ratings = _valid_book_ratings(spark, folder)
+    dictionary = keys.build_dictionary(ratings, "isbn", "item_id")
+    rows = keys.encode_ids(ratings, dictionary, "isbn", "item_id").withColumn(
+        "fold", prepare.pair_fold("user_id", "isbn", seed, train_share))
+    split = sinks.write_and_reload(rows, f"{base}/split")
+    data = classify.labeled_features(split, "rating", ["user_id", "item_id"])
+    train = data.where(F.col("fold") == "train")
+    test = data.where(F.col("fold") == "test")
+    model = classify.fit_rating_classifier(train)
+    model.write().overwrite().save(f"{base}/classifier")
+    quality = classify.accuracy_metrics(classify.classify_ratings(model, test))
+    counts = split.agg(F.count_if(F.col("fold") == "train").alias("n_train"),
+                       F.count_if(F.col("fold") == "test").alias("n_test")).first()
+    result = quality.select(F.lit(counts.n_train).cast("long").alias("n_train"),
+                            F.lit(counts.n_test).cast("long").alias("n_test"),
+                            "accuracy", "misclassified_mse")
+    return sinks.write_and_reload(result, f"{base}/metrics")
