@@ -12,9 +12,9 @@ key (:func:`latest`).
 State:
 
 * ``review_ingest_stream`` keeps no streaming state: the clean table is its
-  own memory.  It is partitioned by event day, and a copy of a row has the
-  same day, so checking a batch against the table reads only the days present
-  in the batch (dynamic partition pruning).
+  own memory.  It is partitioned by event month, and a copy of a row has the
+  same month, so checking a batch against the table reads only the months
+  present in the batch (dynamic partition pruning).
 * ``review_stream_item_counts`` de-duplicates rows and sums per
   (item, reviewer) in Spark's state store; per-item figures are rolled up
   from those pair sums.
@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import schemas, storage
-from ratingkit.functions.ratings import utc_day
+from ratingkit.functions.ratings import utc_day, utc_month
 
 ROW_COLUMNS = ["user_key", "item_key", "rating", "ts"]
 BATCH = "batch_id"
@@ -104,16 +104,16 @@ def ingest(stream: DataFrame, out: str) -> None:
     """Quarantine null-rating rows; append each distinct review to the clean table once."""
     spark = stream.sparkSession
     clean_root, quarantine_root = f"{out}/clean", f"{out}/quarantine"
-    schema = "user_key string, item_key string, rating double, ts bigint, day date"
+    schema = "user_key string, item_key string, rating double, ts bigint, month date"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where(F.col("rating").isNull()).select(*ROW_COLUMNS),
                     quarantine_root, batch_id)
         rows = batch.where(F.col("rating").isNotNull()).select(*ROW_COLUMNS) \
-            .dropDuplicates(ROW_COLUMNS).withColumn("day", utc_day("ts"))
+            .dropDuplicates(ROW_COLUMNS).withColumn("month", utc_month("ts"))
         seen = read_batches(spark, clean_root, schema, before=batch_id).drop(BATCH)
-        fresh = rows.join(seen, ROW_COLUMNS + ["day"], "left_anti")
-        write_batch(fresh, clean_root, batch_id, partition_by=["day"])
+        fresh = rows.join(seen, ROW_COLUMNS + ["month"], "left_anti")
+        write_batch(fresh.repartition("month"), clean_root, batch_id, partition_by=["month"])
 
     _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
 
@@ -125,6 +125,11 @@ def review_ingest_stream(spark: SparkSession, folder: str, out: str | None = Non
     return spark.read.parquet(f"{base}/clean").select(*ROW_COLUMNS)
 
 
+REVIEW_INGEST_STREAM_SQL = """
+SELECT DISTINCT user_key, item_key, rating, ts FROM review_log WHERE rating IS NOT NULL
+"""
+
+
 # ---------------------------------------------------------------- running counts
 
 
@@ -161,6 +166,14 @@ def review_stream_item_counts(spark: SparkSession, folder: str, out: str | None
         "item_key", F.col("n_reviews").cast("long"), "n_reviewers", "mean_rating")
 
 
+REVIEW_STREAM_ITEM_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT user_key, item_key, rating, ts FROM review_log WHERE rating IS NOT NULL)
+SELECT item_key, count(*) AS n_reviews, count(DISTINCT user_key) AS n_reviewers,
+       avg(rating) AS mean_rating
+FROM d GROUP BY item_key
+"""
+
+
 def daily_counts(stream: DataFrame, out: str) -> None:
     """Per event day: all rows, rated rows and mean stars; late rows update their day."""
     days = stream.groupBy(utc_day("ts").alias("day")).agg(
@@ -181,6 +194,13 @@ def review_stream_daily_counts(spark: SparkSession, folder: str, out: str | None
         "day", "n_reviews", "n_rated", "mean_rating")
 
 
+REVIEW_STREAM_DAILY_COUNTS_SQL = """
+SELECT CAST(to_timestamp(ts) AS DATE) AS day, count(*) AS n_reviews, count(rating) AS n_rated,
+       avg(rating) AS mean_rating
+FROM review_log GROUP BY 1
+"""
+
+
 def watermark_counts(stream: DataFrame, out: str, lateness: str = "30 days") -> None:
     """Per event day, closed once the watermark passes the day's end; rows later
     than ``lateness`` behind the newest event time are dropped."""
@@ -250,3 +270,13 @@ def review_latest_upsert(spark: SparkSession, folder: str, out: str | None = Non
     latest_upsert(table_stream(spark, folder), base)
     return latest(spark.read.parquet(f"{base}/table"), ["user_key", "item_key"]).select(
         "user_key", "item_key", "rating", "ts", "n_reviews", "first_ts")
+
+
+REVIEW_LATEST_UPSERT_SQL = """
+WITH r AS (SELECT * FROM review_log WHERE rating IS NOT NULL),
+     a AS (SELECT user_key, item_key, max(ts) AS ts, count(*) AS n_reviews, min(ts) AS first_ts
+           FROM r GROUP BY 1, 2)
+SELECT a.user_key, a.item_key, max(r.rating) AS rating, a.ts, a.n_reviews, a.first_ts
+FROM a JOIN r ON a.user_key = r.user_key AND a.item_key = r.item_key AND a.ts = r.ts
+GROUP BY a.user_key, a.item_key, a.ts, a.n_reviews, a.first_ts
+"""

@@ -40,24 +40,10 @@ def _run_with_restart(spark, folder, job):
     return out
 
 
-INGEST_SQL = """SELECT DISTINCT user_key, item_key, rating, ts FROM review_log
-WHERE rating IS NOT NULL"""
-
-ITEM_COUNTS_SQL = """
-WITH d AS (SELECT DISTINCT user_key, item_key, rating, ts FROM review_log WHERE rating IS NOT NULL)
-SELECT item_key, count(*) AS n_reviews, count(DISTINCT user_key) AS n_reviewers,
-       avg(rating) AS mean_rating FROM d GROUP BY item_key"""
-
-DAILY_SQL = """SELECT CAST(to_timestamp(ts) AS DATE) AS day, count(*) AS n_reviews,
-count(rating) AS n_rated, avg(rating) AS mean_rating FROM review_log GROUP BY 1"""
-
-UPSERT_SQL = """
-WITH r AS (SELECT * FROM review_log WHERE rating IS NOT NULL),
-     a AS (SELECT user_key, item_key, max(ts) AS ts, count(*) AS n_reviews, min(ts) AS first_ts
-           FROM r GROUP BY 1, 2)
-SELECT a.user_key, a.item_key, max(r.rating) AS rating, a.ts, a.n_reviews, a.first_ts
-FROM a JOIN r ON a.user_key = r.user_key AND a.item_key = r.item_key AND a.ts = r.ts
-GROUP BY a.user_key, a.item_key, a.ts, a.n_reviews, a.first_ts"""
+INGEST_SQL = stream_jobs.REVIEW_INGEST_STREAM_SQL
+ITEM_COUNTS_SQL = stream_jobs.REVIEW_STREAM_ITEM_COUNTS_SQL
+DAILY_SQL = stream_jobs.REVIEW_STREAM_DAILY_COUNTS_SQL
+UPSERT_SQL = stream_jobs.REVIEW_LATEST_UPSERT_SQL
 
 
 @pytest.mark.parametrize("which", ["odd"])
