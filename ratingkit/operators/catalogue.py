@@ -48,3 +48,16 @@ def reader_profiles(readers: DataFrame) -> DataFrame:
         location_part("location", 2).alias("country"),
         plausible_age("age").alias("age"),
     )
+
+
+def recommended_titles(recs: DataFrame, dictionary: DataFrame, books: DataFrame,
+                       id_col: str = "item_id") -> DataFrame:
+    """Titles of recommended item ids, keeping rank and score.
+
+    ``recs`` has ``id_col`` (plus rank and score); the dictionary maps
+    ``isbn`` to ``id_col``.  Items missing from the catalogue keep a null title
+    instead of disappearing from the list.
+    """
+    titles = distinct_books(books, ["isbn", "title"])
+    return recs.join(dictionary.select("isbn", id_col), id_col, "left") \
+        .join(titles, "isbn", "left")
