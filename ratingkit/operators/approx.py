@@ -7,7 +7,8 @@ per-key count.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +38,8 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
                   out: str = "est_count") -> DataFrame:
     """Keys holding at least ``support`` of all rows, with counts off by less than ``error``.
 
-    Each task counts its own keys and passes on only those holding at least
+    Each task counts its own keys with Arrow compute kernels (no per-row
+    Python) and passes on only those holding at least
     ``error`` of its rows (at most ``1 / error`` keys per task).  Summing the
     survivors underestimates a key by less than ``error * N`` in total, so
     every key with ``support * N`` rows is reported and none with fewer than
@@ -51,19 +53,19 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
     ])
 
     def local_frequent(batches):
-        counts = None
-        rows = 0
-        for batch in batches:
-            vc = batch[key].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            rows += len(batch)
+        chunks = [b.column(0) for b in batches]
+        rows = sum(len(c) for c in chunks)
         if not rows:
             return
-        kept = counts[counts >= error * rows]
-        yield pd.DataFrame({key: kept.index.to_list(), "local": kept.to_numpy().astype("int64")})
+        counted = pc.value_counts(pa.chunked_array(chunks, type=chunks[0].type))
+        values, counts = counted.field("values"), counted.field("counts")
+        keep = pc.greater_equal(counts, pa.scalar(error * rows))
+        yield pa.RecordBatch.from_arrays(
+            [pc.filter(values, keep), pc.cast(pc.filter(counts, keep), pa.int64())],
+            names=[key, "local"])
 
     total = df.count()
-    survivors = df.select(key).mapInPandas(local_frequent, schema)
+    survivors = df.select(key).mapInArrow(local_frequent, schema)
     return (
         survivors.groupBy(key).agg(F.sum("local").alias(out))
         .where(F.col(out) >= F.lit((support - error) * total))

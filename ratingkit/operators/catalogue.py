@@ -14,13 +14,14 @@ BOOK_COLUMNS = ["isbn", "title", "author", "year", "publisher",
 def distinct_books(books: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per isbn.
 
-    Repeated dump lines of an isbn are identical, so any one is kept.  The
-    de-duplication aggregates map-side before the shuffle.
+    Repeated dump lines of an isbn are identical, so de-duplicating whole rows
+    leaves one row per isbn.  It is a hash aggregation on the selected
+    columns, combined map-side before the shuffle.
     """
     cols = columns or BOOK_COLUMNS
     if "isbn" not in cols:
         cols = ["isbn"] + list(cols)
-    return books.select(*cols).dropDuplicates(["isbn"])
+    return books.select(*cols).distinct()
 
 
 def catalogue_isbns(books: DataFrame) -> DataFrame:

@@ -4,15 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingkit.functions.ratings import (
-    is_explicit_rating,
-    is_valid_rating,
-    rating_kind,
-    reject_reason,
-)
+from ratingkit.functions.ratings import rating_kind, reject_reason
 
 UNRATED = 99.0
 
@@ -26,14 +21,21 @@ def to_triples(df: DataFrame, user: str, item: str, rating: str = "rating") -> D
     )
 
 
+def _rating_filter(rating: str, low: int, high: int):
+    # Plain conjunction, so the null and range tests reach the Parquet scan
+    # as pushed filters (row groups outside the range are skipped).
+    r = F.col(rating)
+    return r.isNotNull() & (r >= low) & (r <= high) & (r == F.floor(r))
+
+
 def valid_ratings(df: DataFrame, rating: str = "rating") -> DataFrame:
     """Rows whose rating is a whole number 0..10 (0 is implicit feedback)."""
-    return df.where(is_valid_rating(rating))
+    return df.where(_rating_filter(rating, 0, 10))
 
 
 def explicit_ratings(df: DataFrame, rating: str = "rating") -> DataFrame:
     """Rows whose rating is a whole number 1..10."""
-    return df.where(is_explicit_rating(rating))
+    return df.where(_rating_filter(rating, 1, 10))
 
 
 def tag_feedback(df: DataFrame, rating: str = "rating") -> DataFrame:
@@ -119,10 +121,5 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 100,
     rows), so only ``n`` rows per task reach the final merge.
     """
     first = df.orderBy(*order_by).limit(n)
-    w = F.row_number().over(_window(order_by))
+    w = F.row_number().over(Window.orderBy(*order_by))
     return first.select(w.cast("int").alias(position), *df.columns)
-
-
-def _window(order_by: Sequence[str]):
-    from pyspark.sql import Window
-    return Window.orderBy(*order_by)
