@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingkit import storage
-from ratingkit.functions.ratings import is_explicit_rating, is_valid_rating, rating_kind
+from ratingkit.functions.ratings import is_explicit_rating, rating_kind, reject_reason
+from ratingkit.functions.text import is_isbn10_shaped
 from ratingkit.operators import catalogue, keys, prepare
 from ratingkit.sources import sinks, tables
 
@@ -407,3 +408,88 @@ def encode_book_ratings(spark: SparkSession, folder: str) -> DataFrame:
     encoded = keys.encode_ids(ratings, dictionary, "isbn", "item_id", default=0)
     return encoded.select("user_id", "isbn", "rating", "item_id",
                           (F.col("item_id") > 0).alias("catalogued"))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def book_rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw rating value with its count, readers and books, and how it is treated.
+
+    Null and out-of-range values appear with their reject reason, so the
+    report shows at a glance how much of the dump is implicit, explicit or
+    unusable.
+    """
+    ratings = tables.book_ratings(spark, folder)
+    return ratings.groupBy("rating").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.countDistinct("user_id").alias("n_readers"),
+        F.countDistinct("isbn").alias("n_books"),
+    ).select("rating", rating_kind("rating").alias("kind"),
+             reject_reason("rating").alias("reason"),
+             "n_ratings", "n_readers", "n_books")
+
+
+BOOK_RATING_HISTOGRAM_SQL = """
+SELECT rating,
+       CASE WHEN rating IS NULL OR rating <> floor(rating) OR rating NOT BETWEEN 0 AND 10 THEN NULL
+            WHEN rating = 0 THEN 'implicit' ELSE 'explicit' END AS kind,
+       CASE WHEN rating IS NULL THEN 'rating_null'
+            WHEN rating <> floor(rating) OR rating NOT BETWEEN 0 AND 10 THEN 'rating_out_of_range'
+       END AS reason,
+       count(*) AS n_ratings, count(DISTINCT user_id) AS n_readers, count(DISTINCT isbn) AS n_books
+FROM book_ratings GROUP BY rating
+"""
+
+
+def isbn_repair_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated isbn strings that are not ten-character ISBN keys, with a likely repair.
+
+    The repair trims white space, drops trailing backslashes, upper-cases a
+    final ``x`` and restores dropped leading zeros; ``repaired_catalogued``
+    tells whether the repaired key is in the catalogue.  Nothing is changed
+    in the ratings: the report is for deciding on a cleaning rule.
+    """
+    ratings = tables.book_ratings(spark, folder)
+    per_isbn = ratings.groupBy("isbn").agg(F.count(F.lit(1)).alias("n_ratings"),
+                                          F.countDistinct("user_id").alias("n_readers"))
+    bad = per_isbn.where(~is_isbn10_shaped("isbn"))
+    trimmed = F.regexp_replace(F.regexp_replace("isbn", r"^\s+|\s+$", ""), r"\\+$", "")
+    upper = F.upper(trimmed)
+    repaired = F.when(upper.rlike(r"^[0-9]{1,9}[0-9X]$"), F.lpad(upper, 10, "0")).otherwise(upper)
+    issue = (
+        F.when(F.col("isbn").rlike(r"^\s|\s$"), F.lit("surrounding_space"))
+        .when(F.col("isbn").rlike(r"\\$"), F.lit("trailing_backslash"))
+        .when(F.col("isbn").rlike(r"^[0-9]{9}x$"), F.lit("lower_case_x"))
+        .when(F.col("isbn").rlike(r"^[0-9]{1,9}[0-9X]$"), F.lit("leading_zeros_dropped"))
+        .otherwise(F.lit("other"))
+    )
+    known = catalogue.catalogue_isbns(tables.books(spark, folder)) \
+        .select(F.col("isbn").alias("repaired"), F.lit(True).alias("hit"))
+    return bad.select("isbn", issue.alias("issue"), repaired.alias("repaired"),
+                      "n_ratings", "n_readers") \
+        .join(known, "repaired", "left") \
+        .select("isbn", "issue", "repaired",
+                F.coalesce("hit", F.lit(False)).alias("repaired_catalogued"),
+                "n_ratings", "n_readers")
+
+
+ISBN_REPAIR_CANDIDATES_SQL = r"""
+WITH p AS (SELECT isbn, count(*) AS n_ratings, count(DISTINCT user_id) AS n_readers
+           FROM book_ratings GROUP BY isbn),
+     b AS (SELECT * FROM p WHERE NOT regexp_full_match(isbn, '[0-9]{9}[0-9X]')),
+     r AS (SELECT *, upper(regexp_replace(regexp_replace(isbn, '^\s+|\s+$', '', 'g'), '\\+$', ''))
+                   AS u FROM b)
+SELECT isbn,
+       CASE WHEN regexp_matches(isbn, '^\s|\s$') THEN 'surrounding_space'
+            WHEN regexp_matches(isbn, '\\$') THEN 'trailing_backslash'
+            WHEN regexp_full_match(isbn, '[0-9]{9}x') THEN 'lower_case_x'
+            WHEN regexp_full_match(isbn, '[0-9]{1,9}[0-9X]') THEN 'leading_zeros_dropped'
+            ELSE 'other' END AS issue,
+       CASE WHEN regexp_full_match(u, '[0-9]{1,9}[0-9X]') THEN lpad(u, 10, '0') ELSE u END
+         AS repaired,
+       (CASE WHEN regexp_full_match(u, '[0-9]{1,9}[0-9X]') THEN lpad(u, 10, '0') ELSE u END)
+         IN (SELECT isbn FROM books) AS repaired_catalogued,
+       n_ratings, n_readers
+FROM r
+"""

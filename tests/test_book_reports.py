@@ -22,6 +22,8 @@ CASES = [
     (books.reader_profiles, books.READER_PROFILES_SQL),
     (books.catalogue_clean, books.CATALOGUE_CLEAN_SQL),
     (books.book_ratings_ingest, books.BOOK_RATINGS_INGEST_SQL),
+    (books.book_rating_histogram, books.BOOK_RATING_HISTOGRAM_SQL),
+    (books.isbn_repair_candidates, books.ISBN_REPAIR_CANDIDATES_SQL),
 ]
 
 
