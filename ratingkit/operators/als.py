@@ -122,10 +122,11 @@ def top_items_per_user(model: ALSModel, enc: Encoded, k: int,
     """``(user key, rank, item key, score)``: each user's ``k`` best items.
 
     With ``exclude`` (``(uid, iid)`` pairs, such as items already rated), the
-    ``k + slack`` best items of every user are taken first; users left with
-    fewer than ``k`` allowed items are recomputed for their own subset with a
-    list long enough to cover every excluded item they have.  The result is
-    the exact top-k of the allowed items.
+    ``k + slack`` best items of every user are taken first.  Users left with
+    fewer than ``k`` allowed items are recomputed with a list long enough to
+    cover all of their excluded items, grouped in power-of-two tiers of that
+    length, so a user who rated half the catalogue does not lengthen the
+    lists of everyone else.  The result is the exact top-k of the allowed items.
     """
     def ranked(recs: DataFrame) -> DataFrame:
         return recs.select("uid", F.explode("recommendations").alias("rec")).select(
@@ -140,13 +141,20 @@ def top_items_per_user(model: ALSModel, enc: Encoded, k: int,
         counts = allowed.groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
         short = model.userFactors.select(F.col("id").alias("uid")) \
             .join(counts, "uid", "left").where(F.coalesce("n", F.lit(0)) < k).select("uid")
-        n_short = short.count()
-        if n_short:
-            need = ex.join(short, "uid", "left_semi").groupBy("uid").agg(
-                F.count(F.lit(1)).alias("m")).agg(F.max("m")).first()[0] or 0
-            redo = ranked(model.recommendForUserSubset(short, k + int(need))) \
-                .join(ex, ["uid", "iid"], "left_anti")
-            allowed = allowed.join(short, "uid", "left_anti").unionByName(redo)
+        need = ex.join(short, "uid", "left_semi").groupBy("uid").agg(
+            F.count(F.lit(1)).alias("m"))
+        tier = F.ceil(F.log2(F.col("m") + F.lit(k))).cast("int")
+        tiered = materialize(short.join(need, "uid", "left")
+                             .select("uid", F.coalesce(tier, F.lit(0)).alias("tier")))
+        tiers = sorted(r.tier for r in tiered.select("tier").distinct().collect())
+        redo = None
+        for t in tiers:
+            users = tiered.where(F.col("tier") == t).select("uid")
+            part = ranked(model.recommendForUserSubset(users, max(k, 2 ** t)))
+            redo = part if redo is None else redo.unionByName(part)
+        if redo is not None:
+            allowed = allowed.join(short, "uid", "left_anti").unionByName(
+                redo.join(ex, ["uid", "iid"], "left_anti"))
         first = allowed
     best = Window.partitionBy("uid").orderBy(F.col("score").desc(), F.col("iid").asc())
     top = first.select("*", F.row_number().over(best).alias("rank")).where(F.col("rank") <= k)
