@@ -107,14 +107,20 @@ def factors_as_columns(factors: DataFrame, rank: int, id_col: str, prefix: str =
         *[F.col("features")[i].cast("double").alias(f"{prefix}{i}") for i in range(rank)])
 
 
-def top_users_per_item(model: ALSModel, enc: Encoded, k: int) -> DataFrame:
-    """``(item key, rank, user key, score)``: the ``k`` best users of every item."""
-    recs = model.recommendForAllItems(k)
-    flat = recs.select("iid", F.posexplode("recommendations").alias("pos", "rec")).select(
-        "iid", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.uid").alias("uid"), F.col("rec.rating").cast("double").alias("score"))
-    return flat.join(enc.items, "iid").join(enc.users, "uid").select(
-        enc.item_key, "rank", enc.user_key, "score")
+def top_users_per_item(model: ALSModel, enc: Encoded, k: int, slack: int = 5) -> DataFrame:
+    """``(item key, rank, user key, score)``: the ``k`` best users of every item.
+
+    pyspark.ml's blocked top-k keeps no order among equal scores, so ``k +
+    slack`` users are taken and re-ranked by score, then by the smaller id
+    (ids follow the sorted key order, so that is the smaller key).
+    """
+    recs = model.recommendForAllItems(k + slack)
+    flat = recs.select("iid", F.explode("recommendations").alias("rec")).select(
+        "iid", F.col("rec.uid").alias("uid"), F.col("rec.rating").cast("double").alias("score"))
+    order = Window.partitionBy("iid").orderBy(F.col("score").desc(), F.col("uid").asc())
+    top = flat.select("*", F.row_number().over(order).alias("rank")).where(F.col("rank") <= k)
+    return top.join(enc.items, "iid").join(enc.users, "uid").select(
+        enc.item_key, F.col("rank").cast("int").alias("rank"), enc.user_key, "score")
 
 
 def top_items_per_user(model: ALSModel, enc: Encoded, k: int,
