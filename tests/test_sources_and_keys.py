@@ -36,6 +36,7 @@ def test_book_dump_keeps_quoted_separators_and_latin1(spark):
     assert df[1].title == "Salt &amp; Café; a novel"
     assert df[0].title == 'He said "hi"' and df[0].author is None and df[0].year == 0
     assert df[2].publisher is None
+    assert df[2].title == ""
 
 
 def test_rating_dump_sends_bad_lines_to_rejects(spark):
