@@ -38,12 +38,6 @@ _N = "__n"
 _PARTITION_SHIFT = 33
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def number_rows(df: DataFrame, order_by: Sequence[str], out: str = "row_id",
                 num_partitions: int | None = None, start: int = 1) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order_by`` order.
@@ -51,8 +45,11 @@ def number_rows(df: DataFrame, order_by: Sequence[str], out: str = "row_id",
     The rows must be unique in ``order_by`` for the numbering to be
     deterministic.  The result is backed by a checkpoint.
     """
-    n = _partitions(df, num_partitions)
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    # Without an explicit count, adaptive execution sizes the range partitions;
+    # it only merges neighbouring ranges, so key order across partitions holds.
+    ranged = df.repartitionByRange(num_partitions, *order_by) if num_partitions \
+        else df.repartitionByRange(*order_by)
+    ordered = ranged.sortWithinPartitions(*order_by)
     fixed = materialize(ordered)
     located = fixed.select(
         "*",
