@@ -15,14 +15,15 @@ State:
   own memory.  It is partitioned by event month, and a copy of a row has the
   same month, so checking a batch against the table reads only the months
   present in the batch (dynamic partition pruning).
-* ``review_stream_item_counts`` de-duplicates rows and sums per
-  (item, reviewer) in Spark's state store; per-item figures are rolled up
-  from those pair sums.
+* ``review_stream_item_counts`` de-duplicates rows and keeps per-item sums
+  in Spark's state store, and counts distinct reviewers per item with a
+  second de-duplicating aggregation.
 * ``review_stream_daily_counts`` keeps one state row per day, so late rows
   update their own day.
 * ``review_stream_watermark_counts`` closes a day once the event-time
   watermark passes it and drops rows that arrive later.
-* ``review_latest_upsert`` merges each batch into a keyed table.
+* ``review_latest_upsert`` merges each batch into a keyed table, with the
+  current row of every key held in the state store.
 
 For very large state, set ``spark.sql.streaming.stateStore.providerClass`` to
 the RocksDB provider in the session.
@@ -37,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import schemas, storage
+from ratingkit.sources import sinks
 from ratingkit.functions.ratings import utc_day, utc_month
 
 ROW_COLUMNS = ["user_key", "item_key", "rating", "ts"]
@@ -133,37 +135,43 @@ SELECT DISTINCT user_key, item_key, rating, ts FROM review_log WHERE rating IS N
 # ---------------------------------------------------------------- running counts
 
 
-def item_counts(stream: DataFrame, out: str) -> None:
-    """Per-item distinct reviews, reviewers and mean stars, kept in streaming state."""
-    spark = stream.sparkSession
-    pair_root, item_root = f"{out}/pairs", f"{out}/items"
-    pairs = (
-        stream.where(F.col("rating").isNotNull())
-        .dropDuplicates(ROW_COLUMNS)
-        .groupBy("item_key", "user_key")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    )
-    pair_schema = "item_key string, user_key string, n bigint, s double"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, pair_root, batch_id)
-        touched = batch.select("item_key").distinct()
-        current = latest(read_batches(spark, pair_root, pair_schema), ["item_key", "user_key"])
-        items = current.join(touched, "item_key", "left_semi").groupBy("item_key").agg(
-            F.sum("n").alias("n_reviews"), F.count(F.lit(1)).alias("n_reviewers"),
-            (F.sum("s") / F.sum("n")).alias("mean_rating"))
-        write_batch(items, item_root, batch_id)
+def item_counts(make_stream, out: str) -> None:
+    """Per-item distinct reviews, reviewers and mean stars, kept in streaming state.
 
-    _run(pairs.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoint")
+    Two streaming aggregations over the same source, each with its own
+    checkpoint: distinct rows summed per item, and distinct (item, reviewer)
+    pairs counted per item.  Every micro-batch writes only the items it
+    changed; nothing re-reads earlier output.
+    """
+    rated = make_stream().where(F.col("rating").isNotNull())
+    reviews = rated.dropDuplicates(ROW_COLUMNS).groupBy("item_key").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.sum("rating").alias("sum_rating"))
+    _run(reviews.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: write_batch(batch, f"{out}/item_reviews", batch_id)),
+        f"{out}/_checkpoint_reviews")
+    rated = make_stream().where(F.col("rating").isNotNull())
+    reviewers = rated.dropDuplicates(["item_key", "user_key"]).groupBy("item_key").agg(
+        F.count(F.lit(1)).alias("n_reviewers"))
+    _run(reviewers.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: write_batch(batch, f"{out}/item_reviewers", batch_id)),
+        f"{out}/_checkpoint_reviewers")
+
+
+def item_table(spark: SparkSession, out: str) -> DataFrame:
+    """The per-item table: newest state of each item from both aggregations."""
+    reviews = latest(spark.read.parquet(f"{out}/item_reviews"), ["item_key"])
+    reviewers = latest(spark.read.parquet(f"{out}/item_reviewers"), ["item_key"])
+    return reviews.join(reviewers, "item_key").select(
+        "item_key", F.col("n_reviews").cast("long").alias("n_reviews"),
+        F.col("n_reviewers").cast("long").alias("n_reviewers"),
+        (F.col("sum_rating") / F.col("n_reviews")).alias("mean_rating"))
 
 
 def review_stream_item_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Running per-item review counts, reviewers and mean stars over the stream."""
     base = out or storage.run_folder(spark, "review_stream_item_counts")
-    item_counts(table_stream(spark, folder), base)
-    items = spark.read.parquet(f"{base}/items")
-    return latest(items, ["item_key"]).select(
-        "item_key", F.col("n_reviews").cast("long"), "n_reviewers", "mean_rating")
+    item_counts(lambda: table_stream(spark, folder), base)
+    return sinks.write_and_reload(item_table(spark, base), f"{base}/items")
 
 
 REVIEW_STREAM_ITEM_COUNTS_SQL = """
@@ -235,33 +243,20 @@ def review_stream_watermark_counts(spark: SparkSession, folder: str, out: str |
 def latest_upsert(stream: DataFrame, out: str) -> None:
     """Merge each batch into a table keyed by (user_key, item_key).
 
-    The current row of a pair is the one with the greatest ts, then the
-    greatest rating, so a late row never replaces a newer one and the final
-    table does not depend on batch boundaries.
+    The merge runs in Spark's state store: each key keeps its current row
+    (greatest ts, then greatest rating), its row count and its first ts, and
+    every micro-batch writes the merged rows of the keys it touched.  A late
+    row never replaces a newer one, so the table does not depend on batch
+    boundaries or arrival order.
     """
-    spark = stream.sparkSession
-    root = f"{out}/table"
-    schema = ("user_key string, item_key string, rating double, ts bigint, "
-              "n_reviews bigint, first_ts bigint")
     key = ["user_key", "item_key"]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("rating").isNotNull())
-        incoming = rows.groupBy(*key).agg(
-            F.max_by(F.struct("rating", "ts"), F.struct("ts", "rating")).alias("cur"),
-            F.count(F.lit(1)).alias("n_reviews"), F.min("ts").alias("first_ts"))
-        previous = latest(read_batches(spark, root, schema, before=batch_id), key) \
-            .join(incoming.select(*key), key, "left_semi") \
-            .select(*key, F.struct("rating", "ts").alias("cur"), "n_reviews", "first_ts")
-        both = incoming.unionByName(previous)
-        merged = both.groupBy(*key).agg(
-            F.max_by("cur", F.struct(F.col("cur.ts"), F.col("cur.rating"))).alias("cur"),
-            F.sum("n_reviews").alias("n_reviews"), F.min("first_ts").alias("first_ts"))
-        write_batch(merged.select(*key, "cur.rating", "cur.ts",
-                                  F.col("n_reviews").cast("long"), "first_ts"),
-                    root, batch_id)
-
-    _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    merged = stream.where(F.col("rating").isNotNull()).groupBy(*key).agg(
+        F.max_by(F.struct("rating", "ts"), F.struct("ts", "rating")).alias("cur"),
+        F.count(F.lit(1)).alias("n_reviews"), F.min("ts").alias("first_ts"))
+    rows = merged.select(*key, "cur.rating", "cur.ts", "n_reviews", "first_ts")
+    _run(rows.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: write_batch(batch, f"{out}/table", batch_id)),
+        f"{out}/_checkpoint")
 
 
 def review_latest_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -25,18 +25,23 @@ def _arriving_files(folder: str, parts: int = 3) -> tuple[str, list[str]]:
     return staging, names
 
 
-def _run_with_restart(spark, folder, job):
+def _run_with_restart(spark, folder, job, factory=False):
     _, files = _arriving_files(folder)
     source = tempfile.mkdtemp(prefix="source-")
     out = tempfile.mkdtemp(prefix="out-")
+
+    def start():
+        make = lambda: stream_jobs.review_stream(spark, source, max_files_per_trigger=1)
+        job(make if factory else make(), out)
+
     for f in files[:2]:
         os.link(f, os.path.join(source, os.path.basename(f)))
-    job(stream_jobs.review_stream(spark, source, max_files_per_trigger=1), out)
+    start()
     # Stopped here; the last file arrives and the job is started again.
     os.link(files[2], os.path.join(source, os.path.basename(files[2])))
-    job(stream_jobs.review_stream(spark, source, max_files_per_trigger=1), out)
+    start()
     # A third start with nothing new must not change anything.
-    job(stream_jobs.review_stream(spark, source, max_files_per_trigger=1), out)
+    start()
     return out
 
 
@@ -58,9 +63,8 @@ def test_ingest_survives_restart(spark, request, which):
 
 
 def test_item_counts_survive_restart(spark, odd):
-    out = _run_with_restart(spark, odd, stream_jobs.item_counts)
-    items = stream_jobs.latest(spark.read.parquet(f"{out}/items"), ["item_key"]).select(
-        "item_key", "n_reviews", "n_reviewers", "mean_rating")
+    out = _run_with_restart(spark, odd, stream_jobs.item_counts, factory=True)
+    items = stream_jobs.item_table(spark, out)
     assert_matches_sql(items, odd, ITEM_COUNTS_SQL, rel=1e-9)
 
 
