@@ -170,3 +170,22 @@ def test_clean_missing_splits_rows(spark):
     kept, missing = prepare.clean_missing(df, ["user_id"], fill={"location": "unknown"})
     assert kept.count() == 2 and missing.count() == 1
     assert kept.where("location = 'unknown'").count() == 1
+
+
+def test_long_ratings_from_raw_wide_files(spark, odd):
+    lines = tables.joke_ratings(spark, odd).toPandas()
+    folder = tempfile.mkdtemp(prefix="wide-")
+    for name, group in lines.sort_values(["source_file", "line_no"]).groupby("source_file"):
+        cells = group[["n_rated"] + [f"r{k}" for k in range(1, 101)]]
+        cells.to_csv(os.path.join(folder, name), header=False, index=False, na_rep="")
+    # Small splits, so every file is read by several tasks.
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        wide = text.read_wide_ratings(spark, os.path.join(folder, "*.csv"))
+        assert wide.select("source_file", "split_start").distinct().count() \
+            > len(lines.source_file.unique())
+        got = jokes.long_ratings_from_files(spark, os.path.join(folder, "*.csv"))
+        assert_matches_sql(got, odd, jokes.LONG_JOKE_RATINGS_SQL)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
