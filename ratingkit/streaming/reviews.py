@@ -217,8 +217,8 @@ def watermark_counts(stream: DataFrame, out: str, lateness: str = "30 days") ->
         F.window("event_time", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("n_reviews"), F.count("rating").alias("n_rated"),
         F.avg("rating").alias("mean_rating"))
-    rows = days.select(F.to_date(F.col("w.start")).alias("day"), "n_reviews", "n_rated",
-                       "mean_rating")
+    rows = days.select(utc_day(F.unix_seconds(F.col("w.start"))).alias("day"), "n_reviews",
+                       "n_rated", "mean_rating")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/days", batch_id)

@@ -82,11 +82,47 @@ def test_latest_upsert_survives_restart(spark, odd):
     assert_matches_sql(table, odd, UPSERT_SQL)
 
 
-def test_watermark_counts_never_exceed_full_counts(spark, odd):
+def _watermark_replay(folder: str, lateness_s: int) -> dict:
+    """Event-time semantics replayed by hand over the three arriving files.
+
+    Each file is one micro-batch.  The watermark after a batch is the newest
+    event time seen so far minus the lateness.  Spark drops a row as late
+    against the watermark that held one batch earlier than the one used to
+    close windows, so rows of batch i are dropped when older than the
+    watermark set after batch i - 2.  A day is emitted once the final
+    watermark reaches its end.
+    """
+    import pandas as pd
+    table = pq.read_table(os.path.join(folder, "review_log.parquet")).to_pandas()
+    step = -(-len(table) // 3)
+    marks = []
+    newest = None
+    kept = []
+    for i in range(3):
+        part = table.iloc[i * step:(i + 1) * step]
+        if i >= 2:
+            part = part[part.ts >= marks[i - 2]]
+        kept.append(part)
+        top = int(table.iloc[i * step:(i + 1) * step].ts.max())
+        newest = top if newest is None else max(newest, top)
+        marks.append(newest - lateness_s)
+    watermark = marks[-1]
+    rows = pd.concat(kept)
+    rows = rows.assign(day=(rows.ts // 86400))
+    out = {}
+    for day, g in rows.groupby("day"):
+        if (day + 1) * 86400 <= watermark:
+            out[int(day)] = (len(g), int(g.rating.notna().sum()))
+    return out
+
+
+def test_watermark_counts_match_a_replay(spark, odd):
     out = _run_with_restart(spark, odd, stream_jobs.watermark_counts)
     days = spark.read.parquet(f"{out}/days").toPandas()
     assert days.day.is_unique
-    assert (days.n_rated <= days.n_reviews).all()
+    got = {int(pd_day.toordinal() - 719163): (n, r)
+           for pd_day, n, r in days[["day", "n_reviews", "n_rated"]].itertuples(index=False)}
+    assert got == _watermark_replay(odd, 30 * 86400)
 
 
 def test_folder_jobs_match_batch_answers(spark, tiny):
