@@ -78,7 +78,7 @@ def review_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REVIEW_MONTHLY_TREND_SQL = """
-WITH m AS (SELECT CAST(date_trunc('month', to_timestamp(ts)) AS DATE) AS month,
+WITH m AS (SELECT CAST(date_trunc('month', (DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER))) AS DATE) AS month,
                   count(*) AS n_reviews, count(rating) AS n_rated, avg(rating) AS mean_rating
            FROM review_log GROUP BY 1)
 SELECT month, n_reviews, n_rated, mean_rating,
@@ -99,7 +99,7 @@ def review_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REVIEW_DAILY_COUNTS_SQL = """
-SELECT CAST(to_timestamp(ts) AS DATE) AS day, count(*) AS n_reviews,
+SELECT (DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS day, count(*) AS n_reviews,
        count(DISTINCT user_key) AS n_reviewers, count(DISTINCT item_key) AS n_items,
        avg(rating) AS mean_rating
 FROM review_log GROUP BY 1
@@ -145,7 +145,7 @@ def reviewer_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 REVIEWER_STATS_SQL = """
 SELECT user_key, count(*) AS n_reviews, count(DISTINCT item_key) AS n_items,
-       avg(rating) AS mean_rating, count(DISTINCT CAST(to_timestamp(ts) AS DATE)) AS active_days,
+       avg(rating) AS mean_rating, count(DISTINCT (DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER))) AS active_days,
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM review_log GROUP BY user_key
 """

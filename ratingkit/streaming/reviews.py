@@ -203,7 +203,7 @@ def review_stream_daily_counts(spark: SparkSession, folder: str, out: str | None
 
 
 REVIEW_STREAM_DAILY_COUNTS_SQL = """
-SELECT CAST(to_timestamp(ts) AS DATE) AS day, count(*) AS n_reviews, count(rating) AS n_rated,
+SELECT (DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS day, count(*) AS n_reviews, count(rating) AS n_rated,
        avg(rating) AS mean_rating
 FROM review_log GROUP BY 1
 """

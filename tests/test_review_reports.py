@@ -57,7 +57,7 @@ def test_key_dictionary_refresh_keeps_initial_ids(spark, odd):
 def test_approx_distinct_reviewers_within_bounds(spark, small):
     got = reviews.approx_distinct_reviewers_by_month(spark, small).toPandas()
     exact = run_sql(small, """
-        SELECT CAST(date_trunc('month', to_timestamp(ts)) AS DATE) AS month,
+        SELECT CAST(date_trunc('month', (DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER))) AS DATE) AS month,
                count(*) AS n, count(DISTINCT user_key) AS d FROM review_log GROUP BY 1""")
     exact["month"] = exact.month.astype(str)
     got["month"] = got.month.astype(str)
