@@ -9,7 +9,6 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import functions as F
 
 from ratingkit.operators import als, classify, tuning
 from ratingkit.plans import books, models, neighborhood
