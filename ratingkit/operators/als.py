@@ -175,3 +175,31 @@ def save(model: ALSModel, enc: Encoded | None, path: str) -> str:
         enc.users.write.mode("overwrite").parquet(f"{path}/user_dictionary")
         enc.items.write.mode("overwrite").parquet(f"{path}/item_dictionary")
     return path
+
+
+def score_factors(rows: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
+                  user: str = "uid", item: str = "iid", out: str = "prediction") -> DataFrame:
+    """Score rows from plain factor tables ``(id, features array)``, no model object.
+
+    The dot product is an array expression (``zip_with`` then ``aggregate``)
+    evaluated in the JVM.  Rows whose user or item has no factor keep a null
+    score, as in :func:`score`.
+    """
+    uf = user_factors.select(F.col("id").alias("__u"), F.col("features").alias("__fu"))
+    itf = item_factors.select(F.col("id").alias("__i"), F.col("features").alias("__fi"))
+    joined = rows.join(uf, rows[user] == uf["__u"], "left").join(
+        itf, F.col(item) == itf["__i"], "left")
+    dot = F.aggregate(F.zip_with("__fu", "__fi", lambda a, b: a.cast("double") * b.cast("double")),
+                      F.lit(0.0), lambda acc, v: acc + v)
+    return joined.withColumn(out, dot).drop("__u", "__fu", "__i", "__fi")
+
+
+def join_predictions(actual: DataFrame, predicted: DataFrame,
+                     keys: tuple[str, str] = ("uid", "iid")) -> DataFrame:
+    """Actual ratings next to the prediction of their pair.
+
+    ``predicted`` is reduced to one row per pair first, so a pair rated ``n``
+    times yields ``n`` scored rows, never ``n * n``.
+    """
+    one_per_pair = predicted.dropDuplicates(list(keys))
+    return actual.join(one_per_pair, list(keys), "inner")

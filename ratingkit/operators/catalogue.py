@@ -62,3 +62,13 @@ def recommended_titles(recs: DataFrame, dictionary: DataFrame, books: DataFrame,
     titles = distinct_books(books, ["isbn", "title"])
     return recs.join(dictionary.select("isbn", id_col), id_col, "left") \
         .join(titles, "isbn", "left")
+
+
+def enrich_ratings(ratings: DataFrame, readers: DataFrame, books: DataFrame,
+                   reader_columns: list[str] | None = None,
+                   book_columns: list[str] | None = None) -> DataFrame:
+    """Ratings with reader and book attributes attached; no rating is dropped
+    or multiplied (repeated catalogue lines count once)."""
+    r = readers.select("user_id", *(reader_columns or ["location", "age"]))
+    b = distinct_books(books, ["isbn"] + list(book_columns or ["title", "author", "year"]))
+    return ratings.join(r, "user_id", "left").join(b, "isbn", "left")

@@ -282,11 +282,9 @@ GROUP BY 1
 
 def enriched_book_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Every book rating with reader location and age and book title, author, year."""
-    ratings = tables.book_ratings(spark, folder)
-    readers = tables.readers(spark, folder).select("user_id", "location", "age")
-    books = catalogue.distinct_books(tables.books(spark, folder),
-                                     ["isbn", "title", "author", "year"])
-    return ratings.join(readers, "user_id", "left").join(books, "isbn", "left").select(
+    enriched = catalogue.enrich_ratings(tables.book_ratings(spark, folder),
+                                        tables.readers(spark, folder), tables.books(spark, folder))
+    return enriched.select(
         "user_id", "isbn", "rating", "location", "age", "title", "author", "year")
 
 

@@ -191,3 +191,23 @@ def test_joke_fit_job_summary(spark, tiny):
                 "WHERE v IS NOT NULL AND v <> 99").n[0]
     assert row.n_ratings == n and row.rank == 20
     assert pd.notna(row.train_mse)
+
+
+def test_factor_table_scoring_matches_the_model(spark, tiny):
+    rows = run_sql(tiny, f"SELECT user_id, isbn, rating FROM book_ratings WHERE {books.VALID}")
+    enc = als.encode(spark.createDataFrame(rows), "user_id", "isbn")
+    model = als.fit(enc.triples, rank=4, max_iter=5, reg=0.1, blocks=2)
+    by_model = {(r.uid, r.iid): r.prediction for r in als.score(model, enc.triples).collect()}
+    by_tables = {(r.uid, r.iid): r.prediction for r in
+                 als.score_factors(enc.triples, model.userFactors, model.itemFactors).collect()}
+    assert by_model.keys() == by_tables.keys()
+    assert all(abs(by_model[k] - by_tables[k]) < 1e-4 for k in by_model)
+
+
+def test_a_pair_rated_twice_gives_two_scored_rows(spark):
+    actual = spark.createDataFrame([(1, 1, 4.0), (1, 1, 5.0), (2, 1, 3.0)],
+                                   "uid int, iid int, rating double")
+    predicted = spark.createDataFrame([(1, 1, 4.5), (1, 1, 4.5), (2, 1, 3.5)],
+                                      "uid int, iid int, prediction double")
+    joined = als.join_predictions(actual, predicted)
+    assert joined.count() == 3
