@@ -491,3 +491,32 @@ SELECT isbn,
        n_ratings, n_readers
 FROM r
 """
+
+
+def reader_rating_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reader: explicit mean against the mean of the books they rated.
+
+    ``bias`` = the reader's explicit mean minus the average, over the same
+    ratings, of each book's explicit mean across all readers: positive for
+    generous readers, negative for harsh ones (the user term of a baseline
+    predictor).  Book means are aggregated first and joined to the ratings
+    by isbn; the per-reader step combines map-side.
+    """
+    explicit = prepare.explicit_ratings(tables.book_ratings(spark, folder)).select(
+        "user_id", "isbn", "rating")
+    book_means = explicit.groupBy("isbn").agg(F.avg("rating").alias("book_mean"))
+    return explicit.join(book_means, "isbn").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_explicit"),
+        F.avg("rating").alias("mean_explicit"),
+        F.avg("book_mean").alias("mean_book_mean"),
+    ).select("user_id", "n_explicit", "mean_explicit", "mean_book_mean",
+             (F.col("mean_explicit") - F.col("mean_book_mean")).alias("bias"))
+
+
+READER_RATING_BIAS_SQL = f"""
+WITH e AS (SELECT user_id, isbn, rating FROM book_ratings WHERE {EXPLICIT}),
+     b AS (SELECT isbn, avg(rating) AS book_mean FROM e GROUP BY isbn)
+SELECT user_id, count(*) AS n_explicit, avg(rating) AS mean_explicit,
+       avg(book_mean) AS mean_book_mean, avg(rating) - avg(book_mean) AS bias
+FROM e JOIN b USING (isbn) GROUP BY user_id
+"""

@@ -24,6 +24,7 @@ CASES = [
     (books.book_ratings_ingest, books.BOOK_RATINGS_INGEST_SQL),
     (books.book_rating_histogram, books.BOOK_RATING_HISTOGRAM_SQL),
     (books.isbn_repair_candidates, books.ISBN_REPAIR_CANDIDATES_SQL),
+    (books.reader_rating_bias, books.READER_RATING_BIAS_SQL),
 ]
 
 
