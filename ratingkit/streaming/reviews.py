@@ -13,8 +13,8 @@ State:
 
 * ``review_ingest_stream`` keeps no streaming state: the clean table is its
   own memory.  It is partitioned by event month, and a copy of a row has the
-  same month, so checking a batch against the table reads only the months
-  present in the batch (dynamic partition pruning).
+  same month, so checking a batch against the table reads only the month
+  partitions present in the batch.
 * ``review_stream_item_counts`` de-duplicates rows and keeps per-item sums
   in Spark's state store, and counts distinct reviewers per item with a
   second de-duplicating aggregation.
@@ -109,13 +109,21 @@ def ingest(stream: DataFrame, out: str) -> None:
     schema = "user_key string, item_key string, rating double, ts bigint, month date"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("rating").isNull()).select(*ROW_COLUMNS),
-                    quarantine_root, batch_id)
-        rows = batch.where(F.col("rating").isNotNull()).select(*ROW_COLUMNS) \
-            .dropDuplicates(ROW_COLUMNS).withColumn("month", utc_month("ts"))
-        seen = read_batches(spark, clean_root, schema, before=batch_id).drop(BATCH)
-        fresh = rows.join(seen, ROW_COLUMNS + ["month"], "left_anti")
-        write_batch(fresh.repartition("month"), clean_root, batch_id, partition_by=["month"])
+        batch.persist()
+        try:
+            write_batch(batch.where(F.col("rating").isNull()).select(*ROW_COLUMNS),
+                        quarantine_root, batch_id)
+            rows = batch.where(F.col("rating").isNotNull()).select(*ROW_COLUMNS) \
+                .dropDuplicates(ROW_COLUMNS).withColumn("month", utc_month("ts"))
+            # Months of this batch: at most one per month of the log's time span.
+            months = [r.month for r in rows.select("month").distinct().collect()]
+            seen = read_batches(spark, clean_root, schema, before=batch_id) \
+                .where(F.col("month").isin(months)).drop(BATCH)
+            fresh = rows.join(seen, ROW_COLUMNS + ["month"], "left_anti")
+            write_batch(fresh.repartition("month"), clean_root, batch_id,
+                        partition_by=["month"])
+        finally:
+            batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
 
