@@ -17,6 +17,7 @@ results are reproducible for a given seed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -57,9 +58,15 @@ class Encoded:
 
 def encode(ratings: DataFrame, user_key: str, item_key: str, rating: str = "rating",
            extra: list[str] | None = None, num_partitions: int | None = None) -> Encoded:
-    """Dense ids for both key columns of ``ratings`` and the encoded triples."""
-    users = keys.build_dictionary(ratings, user_key, "uid", num_partitions)
-    items = keys.build_dictionary(ratings, item_key, "iid", num_partitions)
+    """Dense ids for both key columns of ``ratings`` and the encoded triples.
+
+    The two dictionaries are built from two driver threads, so their short
+    jobs run side by side.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        users_f = pool.submit(keys.build_dictionary, ratings, user_key, "uid", num_partitions)
+        items_f = pool.submit(keys.build_dictionary, ratings, item_key, "iid", num_partitions)
+        users, items = users_f.result(), items_f.result()
     triples = (
         ratings.join(users, user_key).join(items, item_key)
         .select("uid", "iid", F.col(rating).cast("double").alias("rating"), *(extra or []))
