@@ -112,10 +112,8 @@ def als_iteration_sweep(spark: SparkSession, folder: str, out: str | None = None
     _, triples = _encoded_books(spark, folder, base)
     configs = [tuning.Config(SWEEP_RANK, SWEEP_REG, i) for i in SWEEP_ITERS]
     results = tuning.grid_search(triples, configs, base, parallelism=parallelism)
-    first = results.where(F.col("max_iter") == 1).select(
-        F.col("mse").alias("mse_1"), F.lit(1).alias("__k"))
-    return results.withColumn("__k", F.lit(1)).join(F.broadcast(first), "__k", "left").select(
-        "max_iter", "mse", metrics.improvement(F.col("mse_1"), F.col("mse")).alias("gain_pct"))
+    gains = metrics.relative_improvement(results, "max_iter", 1, out="gain_pct")
+    return gains.select("max_iter", "mse", "gain_pct")
 
 
 def book_als_holdout(spark: SparkSession, folder: str, train_share: float = 0.7,
