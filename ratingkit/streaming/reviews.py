@@ -91,10 +91,17 @@ def latest(df: DataFrame, key: list[str]) -> DataFrame:
     return df.groupBy(*key).agg(picked).select(*key, "__v.*")
 
 
-def _run(stream_writer, checkpoint: str, trigger_once: bool = True):
+def _run(stream_writer, checkpoint: str, processing_time: str | None = None):
+    """Start a query with its checkpoint.
+
+    By default it drains the files available now and returns when done;
+    with ``processing_time`` (for example ``"1 minute"``) it keeps running
+    and the started query is returned.
+    """
     q = stream_writer.option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if trigger_once else q
-    query = q.start()
+    if processing_time:
+        return q.trigger(processingTime=processing_time).start()
+    query = q.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
@@ -102,7 +109,7 @@ def _run(stream_writer, checkpoint: str, trigger_once: bool = True):
 # ---------------------------------------------------------------- ingest
 
 
-def ingest(stream: DataFrame, out: str) -> None:
+def ingest(stream: DataFrame, out: str, processing_time: str | None = None):
     """Quarantine null-rating rows; append each distinct review to the clean table once."""
     spark = stream.sparkSession
     clean_root, quarantine_root = f"{out}/clean", f"{out}/quarantine"
@@ -125,7 +132,7 @@ def ingest(stream: DataFrame, out: str) -> None:
         finally:
             batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    return _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint", processing_time)
 
 
 def review_ingest_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -143,7 +150,7 @@ SELECT DISTINCT user_key, item_key, rating, ts FROM review_log WHERE rating IS N
 # ---------------------------------------------------------------- running counts
 
 
-def item_counts(make_stream, out: str) -> None:
+def item_counts(make_stream, out: str, processing_time: str | None = None):
     """Per-item distinct reviews, reviewers and mean stars, kept in streaming state.
 
     Two streaming aggregations over the same source, each with its own
@@ -154,15 +161,16 @@ def item_counts(make_stream, out: str) -> None:
     rated = make_stream().where(F.col("rating").isNotNull())
     reviews = rated.dropDuplicates(ROW_COLUMNS).groupBy("item_key").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.sum("rating").alias("sum_rating"))
-    _run(reviews.writeStream.outputMode("update").foreachBatch(
+    first = _run(reviews.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_batch(batch, f"{out}/item_reviews", batch_id)),
-        f"{out}/_checkpoint_reviews")
+        f"{out}/_checkpoint_reviews", processing_time)
     rated = make_stream().where(F.col("rating").isNotNull())
     reviewers = rated.dropDuplicates(["item_key", "user_key"]).groupBy("item_key").agg(
         F.count(F.lit(1)).alias("n_reviewers"))
-    _run(reviewers.writeStream.outputMode("update").foreachBatch(
+    second = _run(reviewers.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_batch(batch, f"{out}/item_reviewers", batch_id)),
-        f"{out}/_checkpoint_reviewers")
+        f"{out}/_checkpoint_reviewers", processing_time)
+    return [first, second]
 
 
 def item_table(spark: SparkSession, out: str) -> DataFrame:
@@ -190,7 +198,7 @@ FROM d GROUP BY item_key
 """
 
 
-def daily_counts(stream: DataFrame, out: str) -> None:
+def daily_counts(stream: DataFrame, out: str, processing_time: str | None = None):
     """Per event day: all rows, rated rows and mean stars; late rows update their day."""
     days = stream.groupBy(utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_reviews"), F.count("rating").alias("n_rated"),
@@ -199,7 +207,8 @@ def daily_counts(stream: DataFrame, out: str) -> None:
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/days", batch_id)
 
-    _run(days.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoint")
+    return _run(days.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoint",
+                processing_time)
 
 
 def review_stream_daily_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -217,7 +226,8 @@ FROM review_log GROUP BY 1
 """
 
 
-def watermark_counts(stream: DataFrame, out: str, lateness: str = "30 days") -> None:
+def watermark_counts(stream: DataFrame, out: str, lateness: str = "30 days",
+                     processing_time: str | None = None):
     """Per event day, closed once the watermark passes the day's end; rows later
     than ``lateness`` behind the newest event time are dropped."""
     timed = stream.withColumn("event_time", F.timestamp_seconds("ts"))
@@ -231,7 +241,8 @@ def watermark_counts(stream: DataFrame, out: str, lateness: str = "30 days") ->
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/days", batch_id)
 
-    _run(rows.writeStream.outputMode("append").foreachBatch(merge), f"{out}/_checkpoint")
+    return _run(rows.writeStream.outputMode("append").foreachBatch(merge), f"{out}/_checkpoint",
+                processing_time)
 
 
 def review_stream_watermark_counts(spark: SparkSession, folder: str, out: str | None = None,
@@ -248,7 +259,7 @@ def review_stream_watermark_counts(spark: SparkSession, folder: str, out: str |
 # ---------------------------------------------------------------- upsert
 
 
-def latest_upsert(stream: DataFrame, out: str) -> None:
+def latest_upsert(stream: DataFrame, out: str, processing_time: str | None = None):
     """Merge each batch into a table keyed by (user_key, item_key).
 
     The merge runs in Spark's state store: each key keeps its current row
@@ -262,9 +273,9 @@ def latest_upsert(stream: DataFrame, out: str) -> None:
         F.max_by(F.struct("rating", "ts"), F.struct("ts", "rating")).alias("cur"),
         F.count(F.lit(1)).alias("n_reviews"), F.min("ts").alias("first_ts"))
     rows = merged.select(*key, "cur.rating", "cur.ts", "n_reviews", "first_ts")
-    _run(rows.writeStream.outputMode("update").foreachBatch(
+    return _run(rows.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_batch(batch, f"{out}/table", batch_id)),
-        f"{out}/_checkpoint")
+        f"{out}/_checkpoint", processing_time)
 
 
 def review_latest_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

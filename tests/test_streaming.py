@@ -128,3 +128,20 @@ def test_watermark_counts_match_a_replay(spark, odd):
 def test_folder_jobs_match_batch_answers(spark, tiny):
     assert_matches_sql(stream_jobs.review_ingest_stream(spark, tiny), tiny, INGEST_SQL)
     assert_matches_sql(stream_jobs.review_stream_daily_counts(spark, tiny), tiny, DAILY_SQL)
+
+
+def test_daily_counts_as_a_running_stream(spark, odd):
+    _, files = _arriving_files(odd)
+    source = tempfile.mkdtemp(prefix="source-")
+    out = tempfile.mkdtemp(prefix="out-")
+    for f in files:
+        os.link(f, os.path.join(source, os.path.basename(f)))
+    query = stream_jobs.daily_counts(stream_jobs.review_stream(spark, source), out,
+                                     processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    days = stream_jobs.latest(spark.read.parquet(f"{out}/days"), ["day"]).select(
+        "day", "n_reviews", "n_rated", "mean_rating")
+    assert_matches_sql(days, odd, DAILY_SQL, rel=1e-9)
