@@ -175,12 +175,18 @@ def top_items_per_user(model: ALSModel, enc: Encoded, k: int,
         enc.user_key, F.col("rank").cast("int").alias("rank"), enc.item_key, "score")
 
 
+def save_dictionaries(enc: Encoded, path: str) -> str:
+    """Write the dictionaries that decode a model's ids under ``path``."""
+    enc.users.write.mode("overwrite").parquet(f"{path}/user_dictionary")
+    enc.items.write.mode("overwrite").parquet(f"{path}/item_dictionary")
+    return path
+
+
 def save(model: ALSModel, enc: Encoded | None, path: str) -> str:
     """Save the model and, next to it, the dictionaries that decode its ids."""
     model.write().overwrite().save(f"{path}/model")
     if enc is not None:
-        enc.users.write.mode("overwrite").parquet(f"{path}/user_dictionary")
-        enc.items.write.mode("overwrite").parquet(f"{path}/item_dictionary")
+        save_dictionaries(enc, path)
     return path
 
 

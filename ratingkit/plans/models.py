@@ -147,8 +147,9 @@ def book_recommend_job(spark: SparkSession, folder: str, k: int = 5, out: str |
     """The whole book job: validate, encode, tune, recommend readers for every book.
 
     Writes rejected ratings with their reason, the isbn and reader
-    dictionaries, the leaderboard, the best model and the recommendations.
-    The default grid holds the Books preset only.
+    dictionaries next to the tuned models (``models/<configuration>``), the
+    leaderboard and the recommendations from the best configuration.  The
+    default grid holds the Books preset only.
     """
     base = out or storage.run_folder(spark, "book_recommend_job")
     raw = tables.book_ratings(spark, folder)
@@ -158,13 +159,16 @@ def book_recommend_job(spark: SparkSession, folder: str, k: int = 5, out: str |
     triples = sinks.write_and_reload(enc.triples, f"{base}/triples")
     preset = als.PRESETS["books"]
     grid = configs or [tuning.Config(preset.rank, preset.reg, preset.max_iter)]
-    results = tuning.grid_search(triples, grid, base, parallelism=parallelism, save_models=True)
+    als.save_dictionaries(enc, base)
+    fitted: dict = {}
+    results = tuning.grid_search(triples, grid, base, parallelism=parallelism, save_models=True,
+                                 fitted=fitted)
     board = tuning.rank_configs(results)
     sinks.write_table(board, f"{base}/leaderboard")
     best = spark.read.parquet(f"{base}/leaderboard").where("best").first()
-    model = ALSModel.load(tuning.model_path(
-        base, tuning.Config(best.rank_param, best.reg_param, best.max_iter)))
-    als.save(model, enc, f"{base}/best_model")
+    best_cfg = tuning.Config(best.rank_param, best.reg_param, best.max_iter)
+    # Fitted in this run, or by an earlier run of the same job that stopped later.
+    model = fitted.get(best_cfg.name) or ALSModel.load(tuning.model_path(base, best_cfg))
     recs = als.top_users_per_item(model, enc, k)
     titles = catalogue.distinct_books(tables.books(spark, folder), ["isbn", "title"])
     result = recs.join(titles, "isbn", "left").select("isbn", "rank", "user_id", "score", "title")

@@ -76,9 +76,11 @@ def test_book_recommend_job_lists_five_best_readers(spark, tiny):
     k = min(5, valid.user_id.nunique())
     assert all(sorted(g) == list(range(1, k + 1)) for _, g in got.groupby("isbn")["rank"])
     assert set(got.user_id) <= set(valid.user_id)
-    model = ALSModel.load(f"{out}/best_model/model")
-    users = spark.read.parquet(f"{out}/best_model/user_dictionary").toPandas()
-    items = spark.read.parquet(f"{out}/best_model/item_dictionary").toPandas()
+    best = spark.read.parquet(f"{out}/leaderboard").where("best").first()
+    best_cfg = tuning.Config(best.rank_param, best.reg_param, best.max_iter)
+    model = ALSModel.load(tuning.model_path(out, best_cfg))
+    users = spark.read.parquet(f"{out}/user_dictionary").toPandas()
+    items = spark.read.parquet(f"{out}/item_dictionary").toPandas()
     uf, itf = _factors(model)
     uid_of = dict(zip(users.user_id, users.uid))
     all_u = np.stack([uf[u] for u in users.uid])
