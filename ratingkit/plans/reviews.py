@@ -7,6 +7,8 @@ map-side partial aggregation; nothing is joined before it is aggregated.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -158,16 +160,21 @@ def review_key_dictionary(spark: SparkSession, folder: str, out: str | None = No
     """Dense ids per kind of key ('user', 'item') with each key's row count; written out."""
     log = tables.review_log(spark, folder)
     base = out or storage.run_folder(spark, "review_key_dictionary")
-    parts = []
-    for kind, column in (("user", "user_key"), ("item", "item_key")):
+
+    def dictionary(kind: str, column: str) -> DataFrame:
         counted = log.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n_rows"))
         numbered = keys.number_rows(counted, ["key"], "id")
         path = sinks.write_table(
             numbered.select(F.lit(kind).alias("kind"), "key",
                             F.col("id").cast("int").alias("id"), "n_rows"),
             f"{base}/{kind}_dictionary")
-        parts.append(spark.read.parquet(path))
-    return parts[0].unionByName(parts[1])
+        return spark.read.parquet(path)
+
+    # The two dictionaries are independent: build them from two driver threads.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        users = pool.submit(dictionary, "user", "user_key")
+        items = pool.submit(dictionary, "item", "item_key")
+        return users.result().unionByName(items.result())
 
 
 def key_dictionary_refresh(spark: SparkSession, folder: str,
