@@ -399,6 +399,13 @@ def isbn_dictionary(spark: SparkSession, folder: str, out: str | None = None) ->
     return sinks.write_and_reload(dictionary, path)
 
 
+# Ids are the key's rank in sorted (binary string) order.
+ISBN_DICTIONARY_SQL = """
+SELECT isbn, CAST(row_number() OVER (ORDER BY isbn) AS INTEGER) AS item_id
+FROM (SELECT DISTINCT isbn FROM book_ratings)
+"""
+
+
 def encode_book_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Valid ratings with the catalogue id of their isbn; 0 for uncatalogued books."""
     ratings = prepare.valid_ratings(tables.book_ratings(spark, folder))
@@ -520,3 +527,13 @@ SELECT user_id, count(*) AS n_explicit, avg(rating) AS mean_explicit,
        avg(book_mean) AS mean_book_mean, avg(rating) - avg(book_mean) AS bias
 FROM e JOIN b USING (isbn) GROUP BY user_id
 """
+
+
+ENCODE_BOOK_RATINGS_SQL = f"""
+WITH d AS (SELECT isbn, CAST(row_number() OVER (ORDER BY isbn) AS INTEGER) AS item_id
+           FROM (SELECT DISTINCT isbn FROM books))
+SELECT r.user_id, r.isbn, r.rating, CAST(coalesce(d.item_id, 0) AS INTEGER) AS item_id,
+       coalesce(d.item_id, 0) > 0 AS catalogued
+FROM book_ratings r LEFT JOIN d ON r.isbn = d.isbn
+WHERE {VALID}
+"""

@@ -177,6 +177,16 @@ def review_key_dictionary(spark: SparkSession, folder: str, out: str | None = No
         return users.result().unionByName(items.result())
 
 
+# Ids are the key's rank in sorted (binary string) order, per kind.
+REVIEW_KEY_DICTIONARY_SQL = """
+WITH k AS (SELECT 'user' AS kind, user_key AS key, count(*) AS n_rows FROM review_log GROUP BY 2
+           UNION ALL
+           SELECT 'item', item_key, count(*) FROM review_log GROUP BY 2)
+SELECT kind, key, CAST(row_number() OVER (PARTITION BY kind ORDER BY key) AS INTEGER) AS id, n_rows
+FROM k
+"""
+
+
 def key_dictionary_refresh(spark: SparkSession, folder: str,
                            cutoff_ts: int = DEFAULT_CUTOFF_TS,
                            out: str | None = None) -> DataFrame:
@@ -196,6 +206,20 @@ def key_dictionary_refresh(spark: SparkSession, folder: str,
     return stored.unionByName(update)
 
 
+# Initial keys ranked among themselves, then new keys after them, both in sorted order.
+KEY_DICTIONARY_REFRESH_SQL = f"""
+WITH i AS (SELECT DISTINCT user_key FROM review_log WHERE ts < {DEFAULT_CUTOFF_TS}),
+     u AS (SELECT DISTINCT user_key FROM review_log
+           WHERE user_key NOT IN (SELECT user_key FROM i)),
+     n AS (SELECT count(*) AS n0 FROM i)
+SELECT user_key, CAST(row_number() OVER (ORDER BY user_key) AS INTEGER) AS id,
+       'initial' AS batch FROM i
+UNION ALL
+SELECT user_key, CAST((SELECT n0 FROM n) + row_number() OVER (ORDER BY user_key) AS INTEGER),
+       'update' FROM u
+"""
+
+
 # ---------------------------------------------------------------- arrival order
 
 

@@ -189,3 +189,16 @@ def test_long_ratings_from_raw_wide_files(spark, odd):
         assert_matches_sql(got, odd, jokes.LONG_JOKE_RATINGS_SQL)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_dictionaries_follow_sorted_key_order(spark, request, which):
+    from ratingkit.plans import reviews
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(books.isbn_dictionary(spark, folder), folder, books.ISBN_DICTIONARY_SQL)
+    assert_matches_sql(books.encode_book_ratings(spark, folder), folder,
+                       books.ENCODE_BOOK_RATINGS_SQL)
+    assert_matches_sql(reviews.review_key_dictionary(spark, folder), folder,
+                       reviews.REVIEW_KEY_DICTIONARY_SQL)
+    assert_matches_sql(reviews.key_dictionary_refresh(spark, folder), folder,
+                       reviews.KEY_DICTIONARY_REFRESH_SQL)
