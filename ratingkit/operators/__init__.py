@@ -1,0 +1 @@
+"""Reusable DataFrame operators: ids, reshaping, metrics, models, top-k, sketches."""

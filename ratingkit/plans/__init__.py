@@ -1,0 +1 @@
+"""Named jobs and reports, each a function of ``(spark, folder)`` returning a DataFrame."""
