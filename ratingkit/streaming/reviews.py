@@ -11,10 +11,9 @@ key (:func:`latest`).
 
 State:
 
-* ``review_ingest_stream`` keeps no streaming state: the clean table is its
-  own memory.  It is partitioned by event month, and a copy of a row has the
-  same month, so checking a batch against the table reads only the month
-  partitions present in the batch.
+* ``review_ingest_stream`` drops repeated rows with Spark's state store,
+  keyed on the whole row, so each micro-batch probes only its own keys; null
+  ratings go to quarantine through a separate stateless query.
 * ``review_stream_item_counts`` de-duplicates rows and keeps per-item sums
   in Spark's state store, and counts distinct reviewers per item with a
   second de-duplicating aggregation.
@@ -109,36 +108,34 @@ def _run(stream_writer, checkpoint: str, processing_time: str | None = None):
 # ---------------------------------------------------------------- ingest
 
 
-def ingest(stream: DataFrame, out: str, processing_time: str | None = None):
-    """Quarantine null-rating rows; append each distinct review to the clean table once."""
-    spark = stream.sparkSession
-    clean_root, quarantine_root = f"{out}/clean", f"{out}/quarantine"
-    schema = "user_key string, item_key string, rating double, ts bigint, month date"
+def ingest(make_stream, out: str, processing_time: str | None = None):
+    """Quarantine null-rating rows; append each distinct rated review to the clean table once.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(batch.where(F.col("rating").isNull()).select(*ROW_COLUMNS),
-                        quarantine_root, batch_id)
-            rows = batch.where(F.col("rating").isNotNull()).select(*ROW_COLUMNS) \
-                .dropDuplicates(ROW_COLUMNS).withColumn("month", utc_month("ts"))
-            # Months of this batch: at most one per month of the log's time span.
-            months = [r.month for r in rows.select("month").distinct().collect()]
-            seen = read_batches(spark, clean_root, schema, before=batch_id) \
-                .where(F.col("month").isin(months)).drop(BATCH)
-            fresh = rows.join(seen, ROW_COLUMNS + ["month"], "left_anti")
-            write_batch(fresh.repartition("month"), clean_root, batch_id,
-                        partition_by=["month"])
-        finally:
-            batch.unpersist()
-
-    return _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint", processing_time)
+    Two queries over the same source, each with its own checkpoint: a
+    stateless one that writes null-rating rows to the quarantine table, and
+    one that drops repeated rows with Spark's state store (keyed on all four
+    columns, so a copy arriving months later is still recognised) and
+    appends the rest, partitioned by event month.
+    """
+    nulls = make_stream().where(F.col("rating").isNull()).select(*ROW_COLUMNS)
+    first = _run(nulls.writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(batch, f"{out}/quarantine", batch_id)),
+        f"{out}/_checkpoint_quarantine", processing_time)
+    fresh = make_stream().where(F.col("rating").isNotNull()).select(*ROW_COLUMNS) \
+        .dropDuplicates(ROW_COLUMNS).withColumn("month", utc_month("ts"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.repartition("month"), f"{out}/clean", batch_id, partition_by=["month"])
+
+    second = _run(fresh.writeStream.foreachBatch(append), f"{out}/_checkpoint_clean",
+                  processing_time)
+    return [first, second]
 
 
 def review_ingest_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the review log into a clean table of distinct rated reviews."""
     base = out or storage.run_folder(spark, "review_ingest_stream")
-    ingest(table_stream(spark, folder), base)
+    ingest(lambda: table_stream(spark, folder), base)
     return spark.read.parquet(f"{base}/clean").select(*ROW_COLUMNS)
 
 

@@ -54,7 +54,7 @@ UPSERT_SQL = stream_jobs.REVIEW_LATEST_UPSERT_SQL
 @pytest.mark.parametrize("which", ["odd"])
 def test_ingest_survives_restart(spark, request, which):
     folder = request.getfixturevalue(which)
-    out = _run_with_restart(spark, folder, stream_jobs.ingest)
+    out = _run_with_restart(spark, folder, stream_jobs.ingest, factory=True)
     got = spark.read.parquet(f"{out}/clean").select(*stream_jobs.ROW_COLUMNS)
     assert_matches_sql(got, folder, INGEST_SQL)
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
