@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratingkit.storage import materialize
+
 
 def approx_distinct_by(df: DataFrame, group: str, key: str, rsd: float = 0.01,
                        exact_below: int = 1000, count_col: str = "n_rows",
@@ -50,6 +52,7 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
     schema = T.StructType([
         T.StructField(key, key_type),
         T.StructField("local", T.LongType()),
+        T.StructField("is_total", T.BooleanType()),
     ])
 
     def local_frequent(batches):
@@ -60,13 +63,20 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
         counted = pc.value_counts(pa.chunked_array(chunks, type=chunks[0].type))
         values, counts = counted.field("values"), counted.field("counts")
         keep = pc.greater_equal(counts, pa.scalar(error * rows))
+        kept = pc.filter(values, keep)
+        # The task's survivors, then one row carrying the task's row count.
         yield pa.RecordBatch.from_arrays(
-            [pc.filter(values, keep), pc.cast(pc.filter(counts, keep), pa.int64())],
-            names=[key, "local"])
+            [pa.concat_arrays([kept, pa.nulls(1, type=kept.type)]),
+             pa.concat_arrays([pc.cast(pc.filter(counts, keep), pa.int64()),
+                               pa.array([rows], pa.int64())]),
+             pa.array([False] * len(kept) + [True])],
+            names=[key, "local", "is_total"])
 
-    total = df.count()
-    survivors = df.select(key).mapInArrow(local_frequent, schema)
+    # One pass over the data; the small result is kept so the total and the
+    # per-key sums are read from it without scanning the input again.
+    survivors = materialize(df.select(key).mapInArrow(local_frequent, schema))
+    total = survivors.where(F.col("is_total")).agg(F.sum("local")).first()[0] or 0
     return (
-        survivors.groupBy(key).agg(F.sum("local").alias(out))
+        survivors.where(~F.col("is_total")).groupBy(key).agg(F.sum("local").alias(out))
         .where(F.col(out) >= F.lit((support - error) * total))
     )
