@@ -213,3 +213,18 @@ def test_a_pair_rated_twice_gives_two_scored_rows(spark):
                                       "uid int, iid int, prediction double")
     joined = als.join_predictions(actual, predicted)
     assert joined.count() == 3
+
+
+def test_review_top_items_job_lists_unreviewed_items_for_every_reviewer(spark, tiny):
+    got = models.review_top_items_for_reviewers(spark, tiny).toPandas()
+    rows = run_sql(tiny, "SELECT user_key, item_key FROM review_log WHERE rating IS NOT NULL")
+    seen = set(zip(rows.user_key, rows.item_key))
+    n_items = rows.item_key.nunique()
+    per_user = rows.groupby("user_key").item_key.nunique()
+    assert set(got.user_key) == {u for u, n in per_user.items() if n < n_items}
+    assert not any((u, i) in seen for u, i in zip(got.user_key, got.item_key))
+    for user, g in got.groupby("user_key"):
+        k = min(10, n_items - per_user[user])
+        assert sorted(g["rank"]) == list(range(1, k + 1))
+        ordered = g.sort_values("rank")
+        assert ordered.score.is_monotonic_decreasing
