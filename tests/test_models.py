@@ -174,6 +174,10 @@ def test_compare_models_scores_the_same_pairs(spark, tiny):
     assert sorted(got.model) == ["als", "neighborhood"]
     assert got.n_pairs.nunique() == 1
     assert sorted(got.position) == [1, 2]
+    hood = neighborhood.neighborhood_predictions(spark, tiny).toPandas()
+    row = got[got.model == "neighborhood"].iloc[0]
+    assert row.n_pairs == len(hood)
+    assert abs(row.mse - ((hood.rating - hood.prediction) ** 2).mean()) < 1e-9
 
 
 @pytest.mark.parametrize("job", [models.als_iteration_sweep])
