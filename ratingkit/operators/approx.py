@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,19 +20,30 @@ from ratingkit.storage import materialize
 
 def approx_distinct_by(df: DataFrame, group: str, key: str, rsd: float = 0.01,
                        exact_below: int = 1000, count_col: str = "n_rows",
-                       out: str = "approx_distinct") -> DataFrame:
+                       out: str = "approx_distinct",
+                       narrow: Callable[[list], Column] | None = None) -> DataFrame:
     """Per ``group``: the row count and an estimate of the distinct ``key`` count.
 
     Estimates come from HyperLogLog++ with relative standard deviation
     ``rsd``.  Groups whose estimate is below ``exact_below`` are recounted
     exactly from their own rows only, so small groups are always exact.
+
+    ``narrow``, when given, turns the list of small groups into a predicate on
+    the input's own columns (for example a time range per month), so the
+    recount reads only the matching files or row groups.  The small groups
+    are then listed on the driver, so use it only where the number of groups
+    is bounded (months of a log, not users).
     """
     est = df.groupBy(group).agg(
         F.count(F.lit(1)).alias(count_col),
         F.approx_count_distinct(key, rsd).alias("__est"),
     )
     small = est.where(F.col("__est") < exact_below).select(group)
-    exact = df.join(small, group, "left_semi").groupBy(group).agg(
+    rows = df
+    if narrow is not None:
+        values = [r[group] for r in small.collect()]
+        rows = df.where(narrow(values)) if values else df.where(F.lit(False))
+    exact = rows.join(small, group, "left_semi").groupBy(group).agg(
         F.countDistinct(key).alias("__exact"))
     return est.join(exact, group, "left").select(
         group, count_col, F.coalesce("__exact", "__est").cast("long").alias(out))

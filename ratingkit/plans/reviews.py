@@ -7,9 +7,10 @@ map-side partial aggregation; nothing is joined before it is aggregated.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingkit import storage
@@ -266,11 +267,33 @@ def late_review_report(spark: SparkSession, folder: str, min_lateness_days: int
 
 def approx_distinct_reviewers_by_month(spark: SparkSession, folder: str,
                                        rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct reviewers per month by HyperLogLog, exact for small months."""
-    log = tables.review_log(spark, folder).select(utc_month("ts").alias("month"), "user_key")
+    """Distinct reviewers per month by HyperLogLog, exact for small months.
+
+    The exact recount of small months filters on ``ts`` ranges, which reach
+    the Parquet scan: a log stored roughly in time order skips most row groups.
+    """
+    log = tables.review_log(spark, folder).select(
+        utc_month("ts").alias("month"), "user_key", "ts")
+
+    def month_ranges(months: list) -> Column:
+        # Consecutive months merge into one [start, end) range of epoch seconds.
+        spans: list[list[int]] = []
+        for m in sorted(months):
+            start = int(dt.datetime(m.year, m.month, 1, tzinfo=dt.UTC).timestamp())
+            end = int(dt.datetime(m.year + m.month // 12, m.month % 12 + 1, 1,
+                                  tzinfo=dt.UTC).timestamp())
+            if spans and spans[-1][1] == start:
+                spans[-1][1] = end
+            else:
+                spans.append([start, end])
+        predicate = F.lit(False)
+        for start, end in spans:
+            predicate = predicate | ((F.col("ts") >= start) & (F.col("ts") < end))
+        return predicate
+
     return approx.approx_distinct_by(log, "month", "user_key", rsd=rsd,
                                      exact_below=exact_below, count_col="n_reviews",
-                                     out="approx_reviewers")
+                                     out="approx_reviewers", narrow=month_ranges)
 
 
 def approx_heavy_items(spark: SparkSession, folder: str, support: float = 0.01,
