@@ -95,3 +95,13 @@ def test_late_review_report_flags_rows_behind_the_running_maximum(spark, tiny):
     expected = log[(running - log.ts) > 30 * 86400]
     assert sorted(rows.row_index) == sorted(expected.row_index)
     assert all(not math.isnan(v) for v in rows.max_ts_before)
+
+
+def test_approx_distinct_uses_the_sketch_for_large_groups(spark):
+    from ratingkit.operators import approx
+    big = spark.range(60_000).select(F.lit("big").alias("g"), F.col("id").cast("string").alias("k"))
+    small = spark.range(50).select(F.lit("small").alias("g"), F.col("id").cast("string").alias("k"))
+    got = {r.g: r.approx_distinct for r in
+           approx.approx_distinct_by(big.unionByName(small).unionByName(small), "g", "k").collect()}
+    assert got["small"] == 50
+    assert abs(got["big"] - 60_000) <= 0.05 * 60_000
