@@ -21,7 +21,7 @@ PRIOR = 2.0
 #: At most this many trusted documents fit the target; the choice is by a hash of the id.
 MOST_TRUSTED = 20_000
 #: Documents whose mean log-likelihood ratio (nats for each n-gram) is lower are rejected.
-LEAST_SCORE = -0.1
+LEAST_SCORE = -0.15
 
 _SPACE = r"[\x20\x09-\x0D]"
 
@@ -56,7 +56,9 @@ def target_weights(documents: DataFrame, trusted: DataFrame) -> list[int]:
     )
     counts = (
         _buckets(flagged)
-        .select("trusted", F.explode("buckets").alias("bucket"))
+        # Not explode(): the filter that it implies would compute the word hashes once for every word.
+        .select("trusted", F.explode_outer("buckets").alias("bucket"))
+        .filter("bucket is not null")
         .groupBy("bucket")
         .agg(F.count("trusted").alias("target"), F.count(F.lit(1)).alias("raw"))
         .collect()  # BUCKETS rows at most
@@ -115,8 +117,13 @@ def quality_rules(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     n_repeat = F.when(there.isNull(), F.lit(0)).otherwise(covered).cast("long")
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     score = F.when(F.col("n_grams") > 0, F.col("total") / F.col("n_grams") / UNIT).otherwise(F.lit(0.0))
+    figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    # A filter on the result stops at the generator. Moved below, it would compute the word arrays once for every word.
+    once = F.explode_outer(F.array(F.struct(*figures, score.alias("score"))))
     return (
         counted.withColumn("n_repeat_words", n_repeat)
-        .select("own.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"), score.alias("score"))
+        .select("own", once.alias("found"))
+        .select("own.*", *(f"found.{name}" for name in figures), "found.score")
+        .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= LEAST_SCORE))
     )

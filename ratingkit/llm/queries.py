@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from ratingkit.llm.line_chunks import remove_repeated_chunks
+from ratingkit.llm.mixing import mix_sources
 from ratingkit.llm.near_text import near_duplicates
 from ratingkit.llm.quality import quality_rules
 from ratingkit.llm.token_files import id_checksums, read_token_files, write_token_files
@@ -23,6 +25,11 @@ def _vocabulary(path: str | None, name: str) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_vocabulary(path: str | None = None) -> list[bytes]:
+    """The tokens of a byte-level vocabulary by rank."""
+    return read_ranks(_vocabulary(path, "byte_bpe_50k.tiktoken"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of one another, and which one of each group stays."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
@@ -38,7 +45,7 @@ def document_token_files(spark: SparkSession, folder: str, vocabulary: str | Non
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Token ids of every document under a byte-level vocabulary and what they decode to, as digests."""
-    tokens = read_ranks(_vocabulary(ranks, "byte_bpe_50k.tiktoken"))
+    tokens = byte_vocabulary(ranks)
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     encoded = encode_texts(documents, tokens).select("doc_id", "ids")
     return decode_ids(encoded, tokens).select(
@@ -59,3 +66,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents read like trusted ones, with the statistics behind the verdict."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return quality_rules(documents, trusted_documents(spark, folder)).drop("text")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the multi-line passages that occur earlier in the corpus."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return remove_repeated_chunks(documents)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a training run sees, and how often, when no source may be repeated over twice."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
+    return mix_sources(documents, repetition=2.0).drop("text")
