@@ -109,7 +109,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sketches = [odd_sketch(shingles(text)).tobytes() for text in batch.column(1).to_pylist()]
+        sets = map(shingles, batch.column(1).to_pylist())
+        sketches = [odd_sketch(own).tobytes() + band_keys(own).tobytes() for own in sets]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], ["node", "sketch"])
 
 
@@ -148,18 +149,25 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
 
 
 def _close_pairs(most: int):
-    """In every block, the pairs of different components whose sketches differ in at most ``most`` bits."""
+    """In every block, the pairs of different components whose sketches differ in at most ``most`` bits.
+
+    A pair that shares several buckets is given by that of its first common band alone.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, 3):
             node, component = group["node"].to_numpy(), group["component"].to_numpy()
             moved = group["moved"].to_numpy(zero_copy_only=False)
-            bits = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(node), -1)
+            data = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(node), -1)
+            bits, bands = data[:, :-BANDS], data[:, -BANDS:]
+            key, first = np.int64(group["key"][0].as_py()).view(np.uint64), group["first"][0].as_py()
             left, right = np.flatnonzero(moved), np.flatnonzero(~moved)
             a, b = [], []
             for i in left.tolist():
                 apart = np.bitwise_count(bits[right] ^ bits[i]).sum(axis=1, dtype=np.int64)
                 near = right[(apart <= most) & (component[right] != component[i])]
+                near = near[(component[near] == first) | (node[near] > node[i])]
+                near = near[bands[near, (bands[near] == bands[i]).argmax(axis=1)] == key]
                 a.append(np.full(len(near), node[i]))
                 b.append(node[near])
             if a and sum(map(len, a)):
@@ -197,11 +205,11 @@ def _open_pairs(members: DataFrame, joined: DataFrame, texts: DataFrame, percent
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     # A bucket's first component usually holds most of it: the others are moved to every block of the bucket.
-    moved = rows.filter("component != first").select("key", own.alias("i"), F.explode(every).alias("j"), "node", "component", F.lit(True).alias("moved"))
+    moved = rows.filter("component != first").select("key", own.alias("i"), F.explode(every).alias("j"), "first", "node", "component", F.lit(True).alias("moved"))
     still = rows.select(
-        "key", F.explode(every).alias("i"), own.alias("j"), "node", "component", F.lit(False).alias("moved")
+        "key", F.explode(every).alias("i"), own.alias("j"), "first", "node", "component", F.lit(False).alias("moved")
     )
-    blocks = moved.union(still).join(sketches, "node").select("key", "i", "j", "node", "component", "moved", "sketch")
+    blocks = moved.union(still).join(sketches, "node").select("key", "i", "j", "first", "node", "component", "moved", "sketch")
     close = (
         blocks.repartition("key", "i", "j")
         .sortWithinPartitions("key", "i", "j")
