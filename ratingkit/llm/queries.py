@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from ratingkit.llm.licenses import license_labels
 from ratingkit.llm.line_chunks import remove_repeated_chunks
+from ratingkit.llm.metric_join import linked_vectors
 from ratingkit.llm.mixing import mix_sources
 from ratingkit.llm.near_text import near_duplicates
 from ratingkit.llm.quality import quality_rules
+from ratingkit.llm.resharding import reshard, write_blocks
 from ratingkit.llm.token_files import id_checksums, read_token_files, write_token_files
+from ratingkit.llm.warc import payload_chunks, read_archives, write_archives
 from ratingkit.storage import run_folder
 
 
@@ -78,3 +82,37 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a training run sees, and how often, when no source may be repeated over twice."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
     return mix_sources(documents, repetition=2.0).drop("text")
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which embeddings lie so close together that their records are near copies."""
+    return linked_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document names or quotes."""
+    return license_labels(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def resharded_documents(spark: SparkSession, folder: str, old: int = 12, new: int = 16) -> DataFrame:
+    """Deal documents that lie in ``old`` shards, by a hash of their id, to ``new`` shards of equal row counts."""
+    blocks = run_folder(spark, "resharding-blocks")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    write_blocks(documents, F.pmod(F.xxhash64("doc_id"), F.lit(old)), blocks)
+    return reshard(spark, blocks, new).select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, equal ones once, and list the records that the archives hold."""
+    out = run_folder(spark, "warc")
+    files = write_archives(payload_chunks(spark.read.parquet(f"{folder}/pages.parquet")), out)
+    records = read_archives(files, out, payloads=False).filter("last")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
