@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
-from ratingkit.llm.pretokens import PretokenEncoder, id_lists, slices
+from ratingkit.llm.batches import slices
+from ratingkit.llm.pretokens import PretokenEncoder, id_lists
 
 #: Bytes are shown as the characters from this code point on: letters, none of them a space.
 _FIRST_CHARACTER = 0x4E00
@@ -56,9 +57,13 @@ def bpe_model(tokens: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 def _encoder(model: bytes) -> PretokenEncoder:
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    processor = _processor(model)
 
     def encode(pieces: list[str]) -> list[list[int]]:
         found = processor.encode([_characters(piece.encode()) for piece in pieces], num_threads=1)

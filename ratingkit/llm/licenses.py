@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratingkit.llm.batches import slices
 from ratingkit.llm.words import hashes, windows
 
 #: Phrases that are found exactly, and their labels.
@@ -78,13 +79,11 @@ def _notice_runs(spark: SparkSession) -> DataFrame:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            part = batch.slice(start, 500)
-            runs = [windows(hashes(words(text)), RUN).view("int64") for text in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*part.select(["doc_id", "version"]).columns, pa.array(runs, pa.list_(pa.int64()))], ["doc_id", "version", "runs"]
-            )
+    for batch in slices(batches, "text"):
+        runs = [windows(hashes(words(text)), RUN).view("int64") for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.select(["doc_id", "version"]).columns, pa.array(runs, pa.list_(pa.int64()))], ["doc_id", "version", "runs"]
+        )
 
 
 def _places(found: list[bytes]) -> list[tuple[int, str]]:
@@ -103,7 +102,7 @@ def _places(found: list[bytes]) -> list[tuple[int, str]]:
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     notices = _notices()
     names = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
-    for batch in batches:
+    for batch in slices(batches, "text"):
         rows = []
         for doc_id, text, spans in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "text", "spans"))):
             found = words(text)

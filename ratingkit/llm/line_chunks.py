@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratingkit.llm.batches import slices
 from ratingkit.llm.tables import stored
 from ratingkit.llm.words import hashes, windows
 
@@ -49,7 +50,7 @@ def _removable(chunk: bytes) -> bool:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, "text"):
         rows, numbers, digests = [], [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
             for number, chunk in enumerate(line_chunks(text or b"")):
@@ -66,7 +67,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _first_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, "text"):
         texts = [
             _content(line_chunks(text)[number])
             for text, number in zip(batch.column("text").to_pylist(), batch.column("number").to_pylist())
@@ -76,7 +77,7 @@ def _first_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _without(schema: T.StructType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             texts, counts = [], []
             for text, again in zip(batch.column("text").to_pylist(), batch.column("again").to_pylist()):
                 chunks = line_chunks(text) if again else []

@@ -31,6 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingkit.llm.batches import slices
 from ratingkit.llm.components import components
 from ratingkit.llm.tables import stored
 from ratingkit.llm.words import shingles, windows
@@ -92,7 +93,7 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, "text"):
         sizes, high, low, keys = [], [], [], []
         for text in batch.column(1).to_pylist():
             found = shingles(text)
@@ -108,7 +109,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, "text"):
         sets = map(shingles, batch.column(1).to_pylist())
         sketches = [odd_sketch(own).tobytes() + band_keys(own).tobytes() for own in sets]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], ["node", "sketch"])
@@ -117,7 +118,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, last_set = None, None
-        for batch in batches:
+        for batch in slices(batches, "one", "other"):
             keep = []
             for a, one, other in zip(*(batch.column(k).to_pylist() for k in (0, 2, 3))):
                 if last is None or one != last:

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ratingkit.llm.pretokens import PretokenEncoder, id_lists, slices
+from ratingkit.llm.batches import slices
+from ratingkit.llm.pretokens import PretokenEncoder, id_lists
 
 ORC_OPTIONS = {
     "orc.stripe.size": str(32 * 1024 * 1024),
@@ -29,10 +30,15 @@ ORC_OPTIONS = {
 }
 
 
-@lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> PretokenEncoder:
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+    return tokenizer
+
+
+def _encoder(vocabulary: str) -> PretokenEncoder:
+    tokenizer = _tokenizer(vocabulary)
     return PretokenEncoder(lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
 
 
