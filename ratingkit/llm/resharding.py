@@ -17,6 +17,7 @@ from ratingkit.llm.tables import stored
 from ratingkit.storage import run_folder
 
 BLOCKS = 8
+_SCHEMA = "doc_id long, text string, size long, shard int, block int"
 _COST_UNIT = 1000  # costs are whole thousandths of a byte
 
 
@@ -90,11 +91,11 @@ def plan_transfers(blocks: dict[tuple[int, int], tuple[int, int]], shards: int)
 
 
 def write_blocks(rows: DataFrame, old_shard: Column, folder: str) -> None:
-    """Write ``rows`` (``doc_id, text``) as the blocks of their old shards."""
+    """Write ``rows`` (``doc_id, text``) as the blocks of their old shards; a null shard is shard 0."""
     mixed = F.xxhash64("doc_id")
     (
         rows.select("doc_id", "text", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"))
-        .withColumn("shard", old_shard.cast("int"))
+        .withColumn("shard", F.coalesce(old_shard.cast("int"), F.lit(0)))
         .withColumn("block", F.pmod(F.shiftright(mixed, 20), F.lit(BLOCKS)).cast("int"))
         .repartitionByRange("shard", "block", mixed)
         .write.partitionBy("shard", "block")
@@ -122,7 +123,7 @@ def reshard(spark: SparkSession, folder: str, shards: int) -> DataFrame:
     shard from 0 without gaps.  Rows that move are written to a new folder;
     blocks that keep all their rows are read where they are.
     """
-    old = spark.read.parquet(folder)
+    old = spark.read.schema(_SCHEMA).parquet(folder)
     totals = old.groupBy("shard", "block").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes")).collect()  # a row for each block
     pieces = plan_transfers({(row["shard"], row["block"]): (row["n"], row["bytes"]) for row in totals}, shards)
     place = F.col("shard") * BLOCKS + F.col("block")
@@ -142,11 +143,12 @@ def reshard(spark: SparkSession, folder: str, shards: int) -> DataFrame:
         .write.partitionBy("shard")
         .parquet(again)
     )
-    counts = [part.groupBy("shard", F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("n")) for part in (kept, spark.read.parquet(again))]
+    written = spark.read.schema("doc_id long, text string, size long, shard int").parquet(again)
+    counts = [part.groupBy("shard", F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("n")) for part in (kept, written)]
     along = Window.partitionBy("shard").orderBy("path")
     before = stored(counts[0].union(counts[1]).select("path", (F.sum("n").over(along) - F.col("n")).alias("before")), "resharding-files")
     rows = [
         part.select(*columns, "shard", F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"))
-        for part in (kept, spark.read.parquet(again))
+        for part in (kept, written)
     ]
     return rows[0].union(rows[1]).join(before, "path").select(*columns, "shard", (F.col("before") + F.col("row")).alias("slot"))
