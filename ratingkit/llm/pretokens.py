@@ -6,6 +6,8 @@ so each distinct match needs to be encoded once and is looked up after that.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -16,9 +18,13 @@ import regex
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct pre-tokens remembered by a worker before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
+
+#: What the pattern comes to in ASCII texts, which are split faster without character properties.
+_ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 
 _split = regex.compile(SPLIT_PATTERN).findall
+_split_ascii = re.compile(_ASCII_PATTERN, re.ASCII).findall
 
 
 class PretokenEncoder:
@@ -29,13 +35,13 @@ class PretokenEncoder:
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the number of ids of each text."""
-        pieces = [_split(text) for text in texts]
+        pieces = [(_split_ascii if text.isascii() else _split)(text) for text in texts]
         new = list(set().union(*pieces).difference(self._known))
         if len(self._known) + len(new) > REMEMBERED:
             self._known.clear()
             new = list(set().union(*pieces))
         for piece, ids in zip(new, self._encode(new) if new else []):
-            self._known[piece] = np.array(ids, np.int32).tobytes()
+            self._known[piece] = array("i", ids).tobytes()
         found = [b"".join(map(self._known.__getitem__, own)) for own in pieces]
         return np.frombuffer(b"".join(found), np.int32), np.array([len(x) // 4 for x in found], np.int64)
 

@@ -30,16 +30,20 @@ ORC_OPTIONS = {
 }
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(vocabulary: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
-    return tokenizer
+def _shown_bytes() -> dict[int, str]:
+    """How byte-level tokenizers show bytes: printable Latin-1 as it is, the others from code point 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(256 + k) for k, byte in enumerate(others)}
 
 
+@lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> PretokenEncoder:
-    tokenizer = _tokenizer(vocabulary)
-    return PretokenEncoder(lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    """Encodes pre-tokens with the tokenizer's model; a special token's name in a text is ordinary text."""
+    tokenize, shown = Tokenizer.from_str(vocabulary).model.tokenize, _shown_bytes()
+    return PretokenEncoder(
+        lambda pieces: [[token.id for token in tokenize(piece.encode().decode("latin-1").translate(shown))] for piece in pieces]
+    )
 
 
 def write_token_files(documents: DataFrame, vocabulary: str, folder: str, end_id: int = 0) -> None:
@@ -72,9 +76,10 @@ def write_token_files(documents: DataFrame, vocabulary: str, folder: str, end_id
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` of the files in ``folder``; ``start`` counts the ids of all documents before."""
     files = spark.read.orc(folder)
+    # One row for each written part, which holds megabytes of ids.
     totals = files.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
-    return files.join(before, "part").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")
+    return files.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")
 
 
 def id_checksums(tokens: DataFrame) -> DataFrame:

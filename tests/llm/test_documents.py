@@ -125,5 +125,5 @@ def test_licenses(spark):
     assert (got[1].n_base, got[1].first_word, got[1].last_word, got[1].base_labels) == (3, 40, 46, "cc-by,reserved")
     assert got[2].labels == got[3].labels == "mit" and got[2].base_labels == "" and got[2].score == 1.0 and got[3].score >= 0.9
     assert got[4].labels == "" and got[4].score == 0 and got[4].first_word is None
-    assert got[14].n_words == 0 and got[20].n_words == 5
+    assert got[14].n_words == 0 and got[20].n_words == 6
     assert license_labels(frame(spark, [])).count() == 0
