@@ -60,12 +60,7 @@ def bpe_model(tokens: list[bytes]) -> bytes:
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> PretokenEncoder:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-
-    def encode(pieces: list[str]) -> list[list[int]]:
-        found = processor.encode([_characters(piece.encode()) for piece in pieces], num_threads=1)
-        return [[piece - 1 for piece in ids] for ids in found]
-
-    return PretokenEncoder(encode)
+    return PretokenEncoder(lambda piece: [found - 1 for found in processor.encode(_characters(piece.encode()))])
 
 
 def encode_texts(documents: DataFrame, tokens: list[bytes], column: str = "ids") -> DataFrame:

@@ -27,22 +27,30 @@ _split = regex.compile(SPLIT_PATTERN).findall
 _split_ascii = re.compile(_ASCII_PATTERN, re.ASCII).findall
 
 
+class _Known(dict):
+    """The ids of pre-tokens as bytes, encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = ids = array("i", self._encode(piece)).tobytes()
+        return ids
+
+
 class PretokenEncoder:
-    """Token ids of texts, given a function that encodes a list of pre-tokens."""
+    """Token ids of texts, given a function that encodes one pre-token."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self._encode, self._known = encode, {}
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self._known = _Known(encode)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the number of ids of each text."""
-        pieces = [(_split_ascii if text.isascii() else _split)(text) for text in texts]
-        new = list(set().union(*pieces).difference(self._known))
-        if len(self._known) + len(new) > REMEMBERED:
+        if len(self._known) > REMEMBERED:
             self._known.clear()
-            new = list(set().union(*pieces))
-        for piece, ids in zip(new, self._encode(new) if new else []):
-            self._known[piece] = array("i", ids).tobytes()
-        found = [b"".join(map(self._known.__getitem__, own)) for own in pieces]
+        ids = self._known.__getitem__
+        found = [b"".join(map(ids, (_split_ascii if text.isascii() else _split)(text))) for text in texts]
         return np.frombuffer(b"".join(found), np.int32), np.array([len(x) // 4 for x in found], np.int64)
 
 

@@ -42,7 +42,7 @@ def _encoder(vocabulary: str) -> PretokenEncoder:
     """Encodes pre-tokens with the tokenizer's model; a special token's name in a text is ordinary text."""
     tokenize, shown = Tokenizer.from_str(vocabulary).model.tokenize, _shown_bytes()
     return PretokenEncoder(
-        lambda pieces: [[token.id for token in tokenize(piece.encode().decode("latin-1").translate(shown))] for piece in pieces]
+        lambda piece: [token.id for token in tokenize(piece.encode().decode("latin-1").translate(shown))]
     )
 
 
