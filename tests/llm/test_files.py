@@ -12,7 +12,7 @@ import pyarrow.fs
 from pyspark.sql import functions as F
 
 from ratingkit.llm import warc
-from ratingkit.llm.resharding import BLOCKS, cheapest_flow, plan_transfers, reshard, write_blocks
+from ratingkit.llm.resharding import cheapest_flow, plan_transfers, reshard, write_blocks
 from ratingkit.llm.warc import payload_chunks, read_archives, write_archives
 from tests.llm.corpus import frame, odd_documents
 

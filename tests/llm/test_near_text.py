@@ -7,7 +7,7 @@ import numpy as np
 
 from ratingkit.llm.components import components
 from ratingkit.llm.near_text import largest_difference, near_duplicates, odd_sketch
-from tests.llm.corpus import by_id, frame, odd_documents, sentence
+from tests.llm.corpus import frame, odd_documents, sentence
 
 
 def _set(text):
