@@ -11,8 +11,8 @@ jobs around it need:
 
 Presets (rank, iterations, regularization) used by the jobs are listed in
 ``PRESETS``.  ``pyspark.ml`` multiplies the penalty by each user's and item's
-rating count, and needs an explicit block count; both are fixed here so that
-results are reproducible for a given seed.
+rating count, and needs an explicit block count.  The count follows from the
+number of ratings alone, so results are reproducible for a given seed.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ from ratingkit.operators import keys
 from ratingkit.storage import checkpoint_root, materialize
 
 DEFAULT_SEED = 42
-DEFAULT_BLOCKS = 10
+# Training is split into at least LEAST_BLOCKS blocks, and into one for each RATINGS_PER_BLOCK ratings.
+LEAST_BLOCKS = 10
+RATINGS_PER_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -74,11 +76,20 @@ def encode(ratings: DataFrame, user_key: str, item_key: str, rating: str = "rati
     return Encoded(triples, users, items, user_key, item_key)
 
 
+def block_count(n_ratings: int) -> int:
+    """How many blocks of users and of items to train ``n_ratings`` ratings in."""
+    return max(LEAST_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK))
+
+
 def fit(triples: DataFrame, rank: int, max_iter: int, reg: float, seed: int = DEFAULT_SEED,
-        blocks: int = DEFAULT_BLOCKS, user: str = "uid", item: str = "iid",
+        blocks: int | None = None, user: str = "uid", item: str = "iid",
         rating: str = "rating") -> ALSModel:
-    """Fit explicit ALS.  Training is eager: this runs the Spark jobs."""
+    """Fit explicit ALS.  Training is eager: this runs the Spark jobs.
+
+    Without ``blocks`` their number grows with the ratings (:func:`block_count`).
+    """
     checkpoint_root(triples.sparkSession)
+    blocks = blocks or block_count(triples.count())
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
         numUserBlocks=blocks, numItemBlocks=blocks,
@@ -90,7 +101,7 @@ def fit(triples: DataFrame, rank: int, max_iter: int, reg: float, seed: int = DE
 
 
 def fit_preset(triples: DataFrame, preset: str | Preset, seed: int = DEFAULT_SEED,
-               blocks: int = DEFAULT_BLOCKS) -> ALSModel:
+               blocks: int | None = None) -> ALSModel:
     p = PRESETS[preset] if isinstance(preset, str) else preset
     return fit(triples, p.rank, p.max_iter, p.reg, seed, blocks)
 
@@ -114,18 +125,39 @@ def factors_as_columns(factors: DataFrame, rank: int, id_col: str, prefix: str =
         *[F.col("features")[i].cast("double").alias(f"{prefix}{i}") for i in range(rank)])
 
 
-def top_users_per_item(model: ALSModel, enc: Encoded, k: int, slack: int = 5) -> DataFrame:
+def _with_ties(top: DataFrame, factors: DataFrame, id_col: str, k: int) -> DataFrame:
+    """``top`` lists (with ``id_col`` and ``score``) and, for every entry, the ``k`` smallest ids with its factors.
+
+    Equal factors have equal scores, so one of them stands for all.
+    """
+    same = Window.partitionBy("features").orderBy("id")
+    twins = factors.select("features", "id", F.row_number().over(same).alias("n")).where(F.col("n") <= k)
+    return (
+        top.join(factors.select(F.col("id").alias(id_col), "features"), id_col).drop(id_col).distinct()
+        .join(twins.select("features", F.col("id").alias(id_col)), "features").drop("features")
+    )
+
+
+def top_users_per_item(model: ALSModel, enc: Encoded, k: int) -> DataFrame:
     """``(item key, rank, user key, score)``: the ``k`` best users of every item.
 
-    pyspark.ml's blocked top-k keeps no order among equal scores, so ``k +
-    slack`` users are taken and re-ranked by score, then by the smaller id
-    (ids follow the sorted key order, so that is the smaller key).
+    Equal scores go to the smaller id (ids follow the sorted key order, so that
+    is the smaller key).  pyspark.ml's blocked top-k keeps no order among equal
+    scores, so users with the same factors as a listed one are put next to it
+    before the ranking.  An item rated only 0 has all-zero factors and scores
+    every user 0: it gets the ``k`` smallest ids.
     """
-    recs = model.recommendForAllItems(k + slack)
-    flat = recs.select("iid", F.explode("recommendations").alias("rec")).select(
+    zero = F.forall("features", lambda x: x == 0)
+    flat = model.recommendForAllItems(k).select("iid", F.explode("recommendations").alias("rec")).select(
         "iid", F.col("rec.uid").alias("uid"), F.col("rec.rating").cast("double").alias("score"))
+    silent = model.itemFactors.where(zero).select(F.col("id").alias("iid"))
+    listed = _with_ties(flat.join(silent, "iid", "left_anti"), model.userFactors, "uid", k)
+    smallest = [row.id for row in model.userFactors.select("id").orderBy("id").limit(k).collect()]
+    first = F.array(*map(F.lit, smallest)).cast("array<int>")
+    listed = listed.select("iid", "uid", "score").unionByName(
+        silent.select("iid", F.explode(first).alias("uid"), F.lit(0.0).alias("score")))
     order = Window.partitionBy("iid").orderBy(F.col("score").desc(), F.col("uid").asc())
-    top = flat.select("*", F.row_number().over(order).alias("rank")).where(F.col("rank") <= k)
+    top = listed.select("*", F.row_number().over(order).alias("rank")).where(F.col("rank") <= k)
     return top.join(enc.items, "iid").join(enc.users, "uid").select(
         enc.item_key, F.col("rank").cast("int").alias("rank"), enc.user_key, "score")
 

@@ -1,95 +1,40 @@
-"""Approximate aggregates: distinct counts, heavy hitters.
+"""Approximate aggregates: distinct counts and heavy hitters, with Spark's built-in sketches.
 
-These trade exactness for a bounded shuffle: HyperLogLog registers instead
-of distinct keys, and a per-task frequent-items filter instead of a full
-per-key count.
+A sketch has a fixed size, so the shuffle carries one per group and task
+instead of the keys.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ratingkit.storage import materialize
-
 
-def approx_distinct_by(df: DataFrame, group: str, key: str, rsd: float = 0.01,
-                       exact_below: int = 1000, count_col: str = "n_rows",
-                       out: str = "approx_distinct",
-                       narrow: Callable[[list], Column] | None = None) -> DataFrame:
-    """Per ``group``: the row count and an estimate of the distinct ``key`` count.
 
-    Estimates come from HyperLogLog++ with relative standard deviation
-    ``rsd``.  Groups whose estimate is below ``exact_below`` are recounted
-    exactly from their own rows only, so small groups are always exact.
+def approx_distinct_by(df: DataFrame, group: str, key: str, log_entries: int = 14,
+                       count_col: str = "n_rows", out: str = "approx_distinct") -> DataFrame:
+    """Per ``group``: the row count and an estimate of the distinct non-null ``key`` count.
 
-    ``narrow``, when given, turns the list of small groups into a predicate on
-    the input's own columns (for example a time range per month), so the
-    recount reads only the matching files or row groups.  The small groups
-    are then listed on the driver, so use it only where the number of groups
-    is bounded (months of a log, not users).
+    A theta sketch keeps ``2 ** log_entries`` hashes: groups with fewer keys
+    are counted exactly, larger ones with a standard error of about
+    ``2 ** (-log_entries / 2)`` (0.8% by default).
     """
-    est = df.groupBy(group).agg(
+    return df.groupBy(group).agg(
         F.count(F.lit(1)).alias(count_col),
-        F.approx_count_distinct(key, rsd).alias("__est"),
-    )
-    small = est.where(F.col("__est") < exact_below).select(group)
-    rows = df
-    if narrow is not None:
-        values = [r[group] for r in small.collect()]
-        rows = df.where(narrow(values)) if values else df.where(F.lit(False))
-    exact = rows.join(small, group, "left_semi").groupBy(group).agg(
-        F.countDistinct(key).alias("__exact"))
-    return est.join(exact, group, "left").select(
-        group, count_col, F.coalesce("__exact", "__est").cast("long").alias(out))
+        F.expr(f"theta_sketch_estimate(theta_sketch_agg({key}, {log_entries}))").cast("long").alias(out))
 
 
 def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float = 0.001,
                   out: str = "est_count") -> DataFrame:
-    """Keys holding at least ``support`` of all rows, with counts off by less than ``error``.
+    """Non-null keys holding at least ``support`` of all rows, with counts off by less than ``error``.
 
-    Each task counts its own keys with Arrow compute kernels (no per-row
-    Python) and passes on only those holding at least
-    ``error`` of its rows (at most ``1 / error`` keys per task).  Summing the
-    survivors underestimates a key by less than ``error * N`` in total, so
-    every key with ``support * N`` rows is reported and none with fewer than
-    ``(support - error) * N``.  The shuffle carries at most ``1 / error`` rows
-    per task, however many distinct keys there are.
+    No key with less than ``support - error`` of the rows is reported.  One
+    pass: at most ``1 / (support - error)`` keys can hold that share, and the
+    sketch tracks enough keys for half the allowed error.
     """
-    key_type = df.schema[key].dataType
-    schema = T.StructType([
-        T.StructField(key, key_type),
-        T.StructField("local", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ])
-
-    def local_frequent(batches):
-        chunks = [b.column(0) for b in batches]
-        rows = sum(len(c) for c in chunks)
-        if not rows:
-            return
-        counted = pc.value_counts(pa.chunked_array(chunks, type=chunks[0].type))
-        values, counts = counted.field("values"), counted.field("counts")
-        keep = pc.greater_equal(counts, pa.scalar(error * rows))
-        kept = pc.filter(values, keep)
-        # The task's survivors, then one row carrying the task's row count.
-        yield pa.RecordBatch.from_arrays(
-            [pa.concat_arrays([kept, pa.nulls(1, type=kept.type)]),
-             pa.concat_arrays([pc.cast(pc.filter(counts, keep), pa.int64()),
-                               pa.array([rows], pa.int64())]),
-             pa.array([False] * len(kept) + [True])],
-            names=[key, "local", "is_total"])
-
-    # One pass over the data; the small result is kept so the total and the
-    # per-key sums are read from it without scanning the input again.
-    survivors = materialize(df.select(key).mapInArrow(local_frequent, schema))
-    total = survivors.where(F.col("is_total")).agg(F.sum("local")).first()[0] or 0
+    most, tracked = int(1 / (support - error)) + 1, int(20 / error)
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k({key}, {most}, {tracked})").alias("top"))
     return (
-        survivors.where(~F.col("is_total")).groupBy(key).agg(F.sum("local").alias(out))
-        .where(F.col(out) >= F.lit((support - error) * total))
+        found.select("n", F.explode("top").alias("entry"))
+        .where((F.col("entry.count") >= (support - error / 2) * F.col("n")) & F.col("entry.item").isNotNull())
+        .select(F.col("entry.item").alias(key), F.col("entry.count").cast("long").alias(out))
     )

@@ -12,15 +12,6 @@ from ratingkit.functions.ratings import rating_kind, reject_reason
 UNRATED = 99.0
 
 
-def to_triples(df: DataFrame, user: str, item: str, rating: str = "rating") -> DataFrame:
-    """``(user_id int, item_id int, rating double)`` from already-encoded columns."""
-    return df.select(
-        F.col(user).cast("int").alias("user_id"),
-        F.col(item).cast("int").alias("item_id"),
-        F.col(rating).cast("double").alias("rating"),
-    )
-
-
 def _rating_filter(rating: str, low: int, high: int):
     # Plain conjunction, so the null and range tests reach the Parquet scan
     # as pushed filters (row groups outside the range are skipped).
@@ -83,11 +74,6 @@ def shift_ratings(df: DataFrame, offset: float = 10.0, rating: str = "rating") -
     return df.withColumn(rating, F.col(rating) + F.lit(offset))
 
 
-def rating_pairs(df: DataFrame, user: str = "user_id", item: str = "item_id") -> DataFrame:
-    """Distinct (user, item) pairs to score, so a repeated pair is scored once."""
-    return df.select(user, item).distinct()
-
-
 def pair_fold(user: str, item: str, seed: int = 42, train_share: float = 0.7,
               labels: tuple[str, str] = ("train", "test")):
     """'train' or 'test' as a fixed function of ``seed`` and the pair.
@@ -100,14 +86,6 @@ def pair_fold(user: str, item: str, seed: int = 42, train_share: float = 0.7,
         .otherwise(F.lit(labels[1]))
 
 
-def split_ratings(df: DataFrame, user: str, item: str, seed: int = 42,
-                  train_share: float = 0.7) -> tuple[DataFrame, DataFrame]:
-    """``(train, test)``, split by pair with :func:`pair_fold`."""
-    tagged = df.withColumn("fold", pair_fold(user, item, seed, train_share))
-    return (tagged.where(F.col("fold") == "train").drop("fold"),
-            tagged.where(F.col("fold") == "test").drop("fold"))
-
-
 def add_ratings(triples: DataFrame, extra: DataFrame) -> DataFrame:
     """Union extra ratings (for example a new user's) into a training set."""
     return triples.unionByName(extra)

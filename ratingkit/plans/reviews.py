@@ -7,10 +7,9 @@ map-side partial aggregation; nothing is joined before it is aggregated.
 
 from __future__ import annotations
 
-import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingkit import storage
@@ -26,9 +25,10 @@ def duplicate_review_report(spark: SparkSession, folder: str) -> DataFrame:
     """Reviewer-item pairs with several log rows: re-sent copies against re-reviews.
 
     Rows are first collapsed per (pair, rating, ts), so the pair-level step sees
-    one row per distinct review and counts copies from the first step.
+    one row per distinct review and counts copies from the first step.  Both
+    steps group rows that lie together after one shuffle by pair.
     """
-    log = tables.review_log(spark, folder)
+    log = tables.review_log(spark, folder).repartition("user_key", "item_key")
     per_row = log.groupBy("user_key", "item_key", "rating", "ts").agg(
         F.count(F.lit(1)).alias("copies"))
     return (
@@ -248,7 +248,7 @@ def late_review_report(spark: SparkSession, folder: str, min_lateness_days: int
     earlier = Window.orderBy("file", "chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = chunk_max.select("file", "chunk",
                               F.max("chunk_max").over(earlier).alias("prefix_max"))
-    joined = with_local.join(F.broadcast(prefix), ["file", "chunk"])
+    joined = with_local.join(prefix, ["file", "chunk"])
     before = F.greatest(F.col("local_max"), F.col("prefix_max"))
     lateness = before - F.col("ts")
     return (
@@ -265,35 +265,10 @@ def late_review_report(spark: SparkSession, folder: str, min_lateness_days: int
 # ---------------------------------------------------------------- sketches
 
 
-def approx_distinct_reviewers_by_month(spark: SparkSession, folder: str,
-                                       rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct reviewers per month by HyperLogLog, exact for small months.
-
-    The exact recount of small months filters on ``ts`` ranges, which reach
-    the Parquet scan: a log stored roughly in time order skips most row groups.
-    """
-    log = tables.review_log(spark, folder).select(
-        utc_month("ts").alias("month"), "user_key", "ts")
-
-    def month_ranges(months: list) -> Column:
-        # Consecutive months merge into one [start, end) range of epoch seconds.
-        spans: list[list[int]] = []
-        for m in sorted(months):
-            start = int(dt.datetime(m.year, m.month, 1, tzinfo=dt.UTC).timestamp())
-            end = int(dt.datetime(m.year + m.month // 12, m.month % 12 + 1, 1,
-                                  tzinfo=dt.UTC).timestamp())
-            if spans and spans[-1][1] == start:
-                spans[-1][1] = end
-            else:
-                spans.append([start, end])
-        predicate = F.lit(False)
-        for start, end in spans:
-            predicate = predicate | ((F.col("ts") >= start) & (F.col("ts") < end))
-        return predicate
-
-    return approx.approx_distinct_by(log, "month", "user_key", rsd=rsd,
-                                     exact_below=exact_below, count_col="n_reviews",
-                                     out="approx_reviewers", narrow=month_ranges)
+def approx_distinct_reviewers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct reviewers per month from one sketch for each month; exact for small months."""
+    log = tables.review_log(spark, folder).select(utc_month("ts").alias("month"), "user_key")
+    return approx.approx_distinct_by(log, "month", "user_key", count_col="n_reviews", out="approx_reviewers")
 
 
 def approx_heavy_items(spark: SparkSession, folder: str, support: float = 0.01,

@@ -30,8 +30,6 @@ the RocksDB provider in the session.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +54,12 @@ def review_stream(spark: SparkSession, source: str, glob: str | None = None,
 
 
 def table_stream(spark: SparkSession, folder: str, table: str = "review_log") -> DataFrame:
-    """Stream a table of a folder: its directory, or the single file named after it."""
-    path = f"{folder.rstrip('/')}/{table}.parquet"
-    if os.path.isdir(path):
-        return review_stream(spark, path)
-    return review_stream(spark, folder, glob=f"{table}.parquet")
+    """Stream a table of a folder: the files of its directory, or the single file named after it.
+
+    The pattern matches just the table's own name.  Given as a pattern, the
+    path may be a file or a directory, in any store that Spark reads.
+    """
+    return review_stream(spark, f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int,
@@ -125,7 +124,8 @@ def ingest(make_stream, out: str, processing_time: str | None = None):
         .dropDuplicates(ROW_COLUMNS).withColumn("month", utc_month("ts"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.repartition("month"), f"{out}/clean", batch_id, partition_by=["month"])
+        # A large month is split over several tasks and files.
+        write_batch(batch.hint("rebalance", "month"), f"{out}/clean", batch_id, partition_by=["month"])
 
     second = _run(fresh.writeStream.foreachBatch(append), f"{out}/_checkpoint_clean",
                   processing_time)

@@ -84,10 +84,12 @@ def test_book_recommend_job_lists_five_best_readers(spark, tiny):
     uf, itf = _factors(model)
     uid_of = dict(zip(users.user_id, users.uid))
     all_u = np.stack([uf[u] for u in users.uid])
-    for isbn, iid in list(zip(items.isbn, items.iid))[:40]:
+    for isbn, iid in zip(items.isbn, items.iid):
         mine = got[got.isbn == isbn].sort_values("rank")
         kth = mine.score.min()
         scores = all_u @ itf[iid]
+        if not itf[iid].any():  # rated only 0: all readers tie, and the smallest ids win
+            assert list(mine.user_id) == sorted(users.user_id)[:k] and not mine.score.any()
         # Nobody outside the list scores above the list's lowest score.
         listed = {uid_of[u] for u in mine.user_id}
         outside = [s for u, s in zip(users.uid, scores) if u not in listed]
@@ -97,6 +99,22 @@ def test_book_recommend_job_lists_five_best_readers(spark, tiny):
     assert spark.read.parquet(f"{out}/leaderboard").where("best").count() == 1
 
 
+def test_grid_search_refits_when_the_ratings_changed(spark, tiny):
+    rows = run_sql(tiny, f"SELECT user_id, isbn, rating FROM book_ratings WHERE {books.VALID}")
+    triples = als.encode(spark.createDataFrame(rows), "user_id", "isbn").triples
+    out, configs = tempfile.mkdtemp(prefix="grid-"), tuning.grid([3], [0.1], [2])
+    tuning.grid_search(triples.where("uid % 2 = 0"), configs, out).collect()
+    again = tuning.grid_search(triples, configs, out).first()
+    fresh = tuning.grid_search(triples, configs, tempfile.mkdtemp(prefix="grid-")).first()
+    assert again.n_scored == fresh.n_scored == len(rows)
+    assert abs(again.mse - fresh.mse) < 1e-6
+
+
+def test_more_ratings_train_in_more_blocks():
+    assert als.block_count(0) == als.block_count(1000) == als.LEAST_BLOCKS
+    assert als.block_count(50_000_001) == 51
+
+
 def test_holdout_counts_add_up(spark, tiny):
     got = {r.split: r for r in models.book_als_holdout(spark, tiny).collect()}
     valid = run_sql(tiny, f"SELECT count(*) AS n FROM book_ratings WHERE {books.VALID}").n[0]

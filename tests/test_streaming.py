@@ -145,3 +145,10 @@ def test_daily_counts_as_a_running_stream(spark, odd):
     days = stream_jobs.latest(spark.read.parquet(f"{out}/days"), ["day"]).select(
         "day", "n_reviews", "n_rated", "mean_rating")
     assert_matches_sql(days, odd, DAILY_SQL, rel=1e-9)
+
+
+def test_table_stream_reads_a_directory_by_uri(spark, tiny, tmp_path):
+    log = spark.read.parquet(f"{tiny}/review_log.parquet")
+    log.repartition(3).write.parquet(f"{tmp_path}/review_log.parquet")
+    got = stream_jobs.review_stream_item_counts(spark, f"file://{tmp_path}")
+    assert got.count() == log.where("rating is not null").select("item_key").distinct().count()
