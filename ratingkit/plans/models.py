@@ -124,6 +124,36 @@ def book_als_holdout(spark: SparkSession, folder: str, train_share: float = 0.7,
     return _holdout(rows, "user_id", "isbn", "books")
 
 
+def explicit_training_gain(spark: SparkSession, folder: str, train_share: float = 0.7,
+                           seed: int = 42) -> DataFrame:
+    """What the Books preset gains on held-out scores when zeros are left out of its training.
+
+    A 0 means that no score was given.  One model is fitted on all training
+    ratings and one on the explicit ones; both score the same held-out explicit
+    ratings, those whose reader and book have an explicit training rating.
+    """
+    base = storage.run_folder(spark, "explicit_training_gain")
+    rows = _valid_book_ratings(spark, folder).withColumn(
+        "split", prepare.pair_fold("user_id", "isbn", seed, train_share))
+    encoded = sinks.write_and_reload(
+        als.encode(rows, "user_id", "isbn", extra=["split"]).triples, f"{base}/triples")
+    train = encoded.where(F.col("split") == "train")
+    explicit = train.where(F.col("rating") > 0)
+    scored = encoded.where((F.col("split") == "test") & (F.col("rating") > 0))
+    trainings = {"explicit": explicit, "all": train}
+    for name, ratings in trainings.items():
+        if ratings.isEmpty():
+            scored = scored.withColumn(name, F.lit(None).cast("double"))
+        else:
+            scored = als.score(als.fit_preset(ratings, "books"), scored, out=name)
+    error = {name: F.avg((F.col("rating") - F.col(name)) ** 2).alias(name) for name in trainings}
+    found = scored.where(F.col("explicit").isNotNull()).agg(F.count(F.lit(1)).alias("n"), *error.values()).first()
+    gain = {name: (found["all"] - found[name]) / found["all"] * 100 if found["all"] else None for name in trainings}
+    return spark.createDataFrame(
+        [(name, trainings[name].count(), found.n, found[name], gain[name]) for name in ("all", "explicit")],
+        "training string, n_train long, n_scored long, mse double, gain_pct double")
+
+
 def _holdout(rows: DataFrame, user_key: str, item_key: str, preset: str) -> DataFrame:
     """Fit on the 'train' rows, score both splits, count unscorable rows."""
     spark = rows.sparkSession

@@ -47,6 +47,42 @@ def duplicate_review_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def review_rating_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """First and latest stars of reviewer-item pairs reviewed at different times, and the change.
+
+    Of reviews at the same time the greatest rating counts.  Rows without a
+    rating and re-sent copies are ignored.
+    """
+    log = tables.review_log(spark, folder).where(F.col("rating").isNotNull())
+    distinct = log.repartition("user_key", "item_key").dropDuplicates(["user_key", "item_key", "rating", "ts"])
+    return (
+        distinct.groupBy("user_key", "item_key")
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("latest_ts"),
+            F.min_by("rating", F.struct("ts", -F.col("rating"))).alias("first_rating"),
+            F.max_by("rating", F.struct("ts", "rating")).alias("latest_rating"),
+        )
+        .where(F.col("first_ts") < F.col("latest_ts"))
+        .withColumn("change", F.col("latest_rating") - F.col("first_rating"))
+    )
+
+
+REVIEW_RATING_REVISIONS_SQL = """
+WITH ends AS (
+  SELECT user_key, item_key, count(DISTINCT (rating, ts)) AS n_reviews,
+         min(ts) AS first_ts, max(ts) AS latest_ts
+  FROM review_log WHERE rating IS NOT NULL GROUP BY ALL HAVING min(ts) < max(ts))
+SELECT e.user_key, e.item_key, n_reviews, first_ts, latest_ts,
+       max(CASE WHEN ts = first_ts THEN rating END) AS first_rating,
+       max(CASE WHEN ts = latest_ts THEN rating END) AS latest_rating,
+       max(CASE WHEN ts = latest_ts THEN rating END) - max(CASE WHEN ts = first_ts THEN rating END) AS change
+FROM ends e JOIN review_log l ON l.user_key = e.user_key AND l.item_key = e.item_key
+GROUP BY ALL
+"""
+
+
 DUPLICATE_REVIEW_REPORT_SQL = """
 WITH d AS (SELECT user_key, item_key, rating, ts, count(*) AS c
            FROM review_log GROUP BY ALL),

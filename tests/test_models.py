@@ -99,6 +99,13 @@ def test_book_recommend_job_lists_five_best_readers(spark, tiny):
     assert spark.read.parquet(f"{out}/leaderboard").where("best").count() == 1
 
 
+def test_explicit_training_scores_the_same_rows_better(spark, small):
+    got = {r.training: r for r in models.explicit_training_gain(spark, small).collect()}
+    assert got["explicit"].n_train < got["all"].n_train
+    assert got["explicit"].n_scored == got["all"].n_scored > 0
+    assert got["all"].gain_pct == 0 and got["explicit"].mse < got["all"].mse
+
+
 def test_grid_search_refits_when_the_ratings_changed(spark, tiny):
     rows = run_sql(tiny, f"SELECT user_id, isbn, rating FROM book_ratings WHERE {books.VALID}")
     triples = als.encode(spark.createDataFrame(rows), "user_id", "isbn").triples

@@ -12,6 +12,7 @@ from tests.oracle import assert_matches_sql, run_sql
 
 CASES = [
     (reviews.duplicate_review_report, reviews.DUPLICATE_REVIEW_REPORT_SQL),
+    (reviews.review_rating_revisions, reviews.REVIEW_RATING_REVISIONS_SQL),
     (reviews.review_monthly_trend, reviews.REVIEW_MONTHLY_TREND_SQL),
     (reviews.review_daily_counts, reviews.REVIEW_DAILY_COUNTS_SQL),
     (reviews.review_item_stats, reviews.REVIEW_ITEM_STATS_SQL),
