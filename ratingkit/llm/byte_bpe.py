@@ -23,6 +23,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from ratingkit.llm.batches import slices
 from ratingkit.llm.pretokens import PretokenEncoder, id_lists
+from ratingkit.llm.workers import map_batches
 
 #: Bytes are shown as the characters from this code point on: letters, none of them a space.
 _FIRST_CHARACTER = 0x4E00
@@ -78,7 +79,7 @@ def encode_texts(documents: DataFrame, tokens: list[bytes], column: str = "ids")
             ids, counts = encode([text or "" for text in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], id_lists(ids, counts)], batch.schema.names)
 
-    return rows.mapInArrow(run, rows.schema)
+    return rows.transform(map_batches, run, rows.schema)
 
 
 def decode_ids(encoded: DataFrame, tokens: list[bytes], ids: str = "ids", column: str = "decoded") -> DataFrame:
@@ -95,4 +96,4 @@ def decode_ids(encoded: DataFrame, tokens: list[bytes], ids: str = "ids", column
             texts = [b"".join(table[own.values.to_numpy()]) if own.is_valid else b"" for own in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return rows.transform(map_batches, run, schema)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ratingkit.llm.batches import slices
 from ratingkit.llm.words import hashes, windows
+from ratingkit.llm.workers import map_batches
 
 #: Phrases that are found exactly, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -139,7 +140,7 @@ def license_labels(documents: DataFrame) -> DataFrame:
         "doc_id", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("version"), F.col("text").cast("binary").alias("text")
     )
     matches = (
-        texts.mapInArrow(_runs, "doc_id long, version long, runs array<long>")
+        texts.transform(map_batches, _runs, "doc_id long, version long, runs array<long>")
         .select("doc_id", "version", F.posexplode("runs").alias("at", "run"))
         .join(F.broadcast(_notice_runs(documents.sparkSession)), "run")
     )
@@ -160,8 +161,8 @@ def license_labels(documents: DataFrame) -> DataFrame:
     return (
         texts.join(spans, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")), "left")
         .select("doc_id", "text", "spans")
-        .mapInArrow(
-            _scan,
+        .transform(
+            map_batches, _scan,
             "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double",
         )
     )

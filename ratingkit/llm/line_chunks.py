@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ratingkit.llm.batches import slices
 from ratingkit.llm.tables import stored
 from ratingkit.llm.words import hashes, windows
+from ratingkit.llm.workers import map_batches
 
 #: A run may end after any line but its first; of those, one in so many ends it.
 ONE_IN = 2
@@ -107,7 +108,7 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
     )
     place = F.struct("doc_id", "version", "number")
     chunks = stored(
-        texts.select("doc_id", "version", "text").mapInArrow(_digests, "doc_id long, version long, number int, high long, low long"),
+        texts.select("doc_id", "version", "text").transform(map_batches, _digests, "doc_id long, version long, number int, high long, low long"),
         "line-chunks",
     )
     firsts = (
@@ -122,7 +123,7 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
         texts.select("doc_id", "version", "text")
         .join(owners, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")))
         .select("high", "low", "number", "text")
-        .mapInArrow(_first_texts, "high long, low long, passage binary")
+        .transform(map_batches, _first_texts, "high long, low long, passage binary")
         .dropDuplicates(["high", "low"])
     )
     again = (
@@ -136,7 +137,7 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
     cleaned = (
         texts.join(again, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")), "left")
         .select("own", "text", "again")
-        .mapInArrow(_without(schema), schema)
+        .transform(map_batches, _without(schema), schema)
     )
     columns = [F.col("text").cast("string").alias(c) if c.lower() == "text" else F.col("own")[c].alias(c) for c in documents.columns if c.lower() != "n_removed"]
     return cleaned.select(*columns, "n_removed")

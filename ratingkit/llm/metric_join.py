@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ratingkit.llm.components import components
 from ratingkit.llm.tables import stored
+from ratingkit.llm.workers import map_batches
 
 #: Own vectors of a block; there is a pivot for as many vectors, up to MOST_PIVOTS.
 BLOCK = 8192
@@ -178,7 +179,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     ``vec_id`` is linked with nothing and not kept.
     """
     rows = vectors.select("vec_id", F.col("embedding").alias("vector"))
-    units = stored(rows.mapInArrow(_units, "vec_id long, unit binary"), "metric-join-units")
+    units = stored(rows.transform(map_batches, _units, "vec_id long, unit binary"), "metric-join-units")
     usable = units.filter("unit is not null and vec_id is not null")
     classes = stored(usable.groupBy("unit").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "metric-join-classes")
 
@@ -188,17 +189,17 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     for row in classes.select("unit").orderBy(F.xxhash64("unit")).limit(wanted).collect():
         chosen.setdefault(len(row.unit), []).append(bytes(row.unit))
     pivots = {size: np.frombuffer(b"".join(own), np.float64).reshape(len(own), -1) for size, own in chosen.items()}
-    sizes = classes.select("unit").mapInArrow(_cell_sizes(pivots), "size long, cell long, own long").groupBy("size", "cell").agg(F.sum("own").alias("own"))
+    sizes = classes.select("unit").transform(map_batches, _cell_sizes(pivots), "size long, cell long, own long").groupBy("size", "cell").agg(F.sum("own").alias("own"))
     blocks = {(row["size"], row["cell"]): math.ceil(row["own"] / BLOCK) for row in sizes.collect()}  # a row for each pivot
 
-    cells = classes.select("node", "copies", "unit").mapInArrow(
-        _cells(pivots, blocks, math.sqrt(2 - 2 * least)),
+    cells = classes.select("node", "copies", "unit").transform(
+        map_batches, _cells(pivots, blocks, math.sqrt(2 - 2 * least)),
         "size int, cell int, block int, passing boolean, node long, copies long, unit binary",
     )
     met = stored(
         cells.repartition("size", "cell", "block")
         .sortWithinPartitions("size", "cell", "block", "passing")
-        .mapInArrow(_partners(least), "a long, b long, found long"),
+        .transform(map_batches, _partners(least), "a long, b long, found long"),
         "metric-join-links",
     )
     joined = components(met.select("a", "b"))

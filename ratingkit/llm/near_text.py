@@ -35,6 +35,7 @@ from ratingkit.llm.batches import slices
 from ratingkit.llm.components import components
 from ratingkit.llm.tables import stored
 from ratingkit.llm.words import shingles, windows
+from ratingkit.llm.workers import map_batches
 
 BANDS = 24
 ROWS = 4
@@ -181,7 +182,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose documents reach the threshold on their full shingle sets."""
     one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one"))
     other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other"))
-    return pairs.join(other, "b").join(one, "a").select("a", "b", "one", "other").mapInArrow(_confirm(percent), "a long, b long")
+    return pairs.join(other, "b").join(one, "a").select("a", "b", "one", "other").transform(map_batches, _confirm(percent), "a long, b long")
 
 
 def _open_pairs(members: DataFrame, joined: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -201,7 +202,7 @@ def _open_pairs(members: DataFrame, joined: DataFrame, texts: DataFrame, percent
     sketches = (
         texts.join(rows.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
         .select("doc_id", "text")
-        .mapInArrow(_sketches, "node long, sketch binary")
+        .transform(map_batches, _sketches, "node long, sketch binary")
     )
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -214,7 +215,7 @@ def _open_pairs(members: DataFrame, joined: DataFrame, texts: DataFrame, percent
     close = (
         blocks.repartition("key", "i", "j")
         .sortWithinPartitions("key", "i", "j")
-        .mapInArrow(_close_pairs(largest_difference(percent)), "a long, b long")
+        .transform(map_batches, _close_pairs(largest_difference(percent)), "a long, b long")
     )
     return close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -231,7 +232,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     documents with an equal shingle set, if any has an id, and is not kept.
     """
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    signed = stored(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, high long, low long, keys array<long>"), "near-text-signatures")
+    signed = stored(texts.transform(map_batches, _signatures, "doc_id long, n_shingles long, high long, low long, keys array<long>"), "near-text-signatures")
     classes = signed.filter("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("node"))
     bands = (
         signed.join(classes, ["high", "low"])

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 from ratingkit.llm.batches import slices
 from ratingkit.llm.pretokens import PretokenEncoder, id_lists
+from ratingkit.llm.workers import map_batches
 
 ORC_OPTIONS = {
     "orc.stripe.size": str(32 * 1024 * 1024),
@@ -69,7 +70,7 @@ def write_token_files(documents: DataFrame, vocabulary: str, folder: str, end_id
             )
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    encoded = ordered.mapInArrow(run, "part int, doc_id long, start long, n_tokens long, ids array<int>")
+    encoded = ordered.transform(map_batches, run, "part int, doc_id long, start long, n_tokens long, ids array<int>")
     encoded.write.options(**ORC_OPTIONS).orc(folder)
 
 
@@ -92,4 +93,4 @@ def id_checksums(tokens: DataFrame) -> DataFrame:
             sums = [zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "start", "n_tokens"]).columns, pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return tokens.select("doc_id", "start", "n_tokens", "ids").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return tokens.select("doc_id", "start", "n_tokens", "ids").transform(map_batches, run, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.llm.tables import stored
+from ratingkit.llm.workers import map_batches
 
 #: Bytes of a chunk.
 CHUNK = 1 << 20
@@ -126,7 +127,7 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
             out.close()
             yield pa.RecordBatch.from_pylist([{"path": path, "n_records": records}])
 
-    return stored(chunks.mapInArrow(run, "path string, n_records long"), "warc-files")
+    return stored(chunks.transform(map_batches, run, "path string, n_records long"), "warc-files")
 
 
 def _records(stream) -> Iterator[tuple[dict[str, str], int]]:
@@ -197,4 +198,4 @@ def read_archives(files: DataFrame, folder: str, payloads: bool = True) -> DataF
         if rows:
             yield batch()
 
-    return files.select("path").repartition(max(1, files.count())).mapInArrow(run, schema)
+    return files.select("path").repartition(max(1, files.count())).transform(map_batches, run, schema)
