@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
@@ -76,9 +77,9 @@ def encode(ratings: DataFrame, user_key: str, item_key: str, rating: str = "rati
     return Encoded(triples, users, items, user_key, item_key)
 
 
-def block_count(n_ratings: int) -> int:
+def block_count(n_ratings: int, least: int = LEAST_BLOCKS) -> int:
     """How many blocks of users and of items to train ``n_ratings`` ratings in."""
-    return max(LEAST_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK))
+    return max(least, -(-n_ratings // RATINGS_PER_BLOCK))
 
 
 def fit(triples: DataFrame, rank: int, max_iter: int, reg: float, seed: int = DEFAULT_SEED,
@@ -164,49 +165,76 @@ def top_users_per_item(model: ALSModel, enc: Encoded, k: int) -> DataFrame:
 
 def top_items_per_user(model: ALSModel, enc: Encoded, k: int,
                        exclude: DataFrame | None = None, slack: int = 10) -> DataFrame:
-    """``(user key, rank, item key, score)``: each user's ``k`` best items.
-
-    With ``exclude`` (``(uid, iid)`` pairs, such as items already rated), the
-    ``k + slack`` best items of every user are taken first.  Users left with
-    fewer than ``k`` allowed items are recomputed with a list long enough to
-    cover all of their excluded items, grouped in power-of-two tiers of that
-    length, so a user who rated half the catalogue does not lengthen the
-    lists of everyone else.  The result is the exact top-k of the allowed items.
+    """``(user key, rank, item key, score)``: each user's ``k`` best items, ties to the smaller id.
+
+    ``exclude`` holds ``(uid, iid)`` pairs that may not be listed, such as items
+    already rated.  The ``k + slack`` best items of every user are taken first.
+    Users left with fewer than ``k`` allowed items get a list long enough to
+    cover all of their excluded ones, in power-of-two tiers of that length, so
+    a user who rated half the catalogue does not lengthen everyone's list.
+
+    A list cut by pyspark.ml keeps any of the items that tie at its end.  Items
+    with the same factors always tie, so the smallest allowed ids among them
+    take their places.  A user with all-zero factors scores every item 0 and
+    gets the smallest allowed ids; this takes every id of the item dictionary
+    to be in the model.
     """
     def ranked(recs: DataFrame) -> DataFrame:
         return recs.select("uid", F.explode("recommendations").alias("rec")).select(
             "uid", F.col("rec.iid").alias("iid"), F.col("rec.rating").cast("double").alias("score"))
 
-    first = ranked(model.recommendForAllUsers(k + (slack if exclude is not None else 0)))
+    spark = model.userFactors.sparkSession
+    ex = exclude.select("uid", "iid").distinct() if exclude is not None \
+        else spark.createDataFrame([], "uid int, iid int")
+    # Read several times below: computed once and kept.
+    first = materialize(ranked(model.recommendForAllUsers(k + (slack if exclude is not None else 0))))
     if exclude is not None:
-        # Read several times below: computed once and kept.
-        first = materialize(first)
-        ex = exclude.select("uid", "iid").distinct()
-        allowed = first.join(ex, ["uid", "iid"], "left_anti")
-        counts = allowed.groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
+        allowed = first.join(ex, ["uid", "iid"], "left_anti").groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
         short = model.userFactors.select(F.col("id").alias("uid")) \
-            .join(counts, "uid", "left").where(F.coalesce("n", F.lit(0)) < k).select("uid")
-        need = ex.join(short, "uid", "left_semi").groupBy("uid").agg(
-            F.count(F.lit(1)).alias("m"))
+            .join(allowed, "uid", "left").where(F.coalesce("n", F.lit(0)) < k).select("uid")
+        need = ex.join(short, "uid", "left_semi").groupBy("uid").agg(F.count(F.lit(1)).alias("m"))
         tier = F.ceil(F.log2(F.col("m") + F.lit(k))).cast("int")
-        tiered = materialize(short.join(need, "uid", "left")
-                             .select("uid", F.coalesce(tier, F.lit(0)).alias("tier")))
-        tiers = sorted(r.tier for r in tiered.select("tier").distinct().collect())
-        redo = None
-        for t in tiers:
-            users = tiered.where(F.col("tier") == t).select("uid")
-            part = ranked(model.recommendForUserSubset(users, max(k, 2 ** t)))
-            redo = part if redo is None else redo.unionByName(part)
-        if redo is not None:
-            allowed = allowed.join(short, "uid", "left_anti").unionByName(
-                redo.join(ex, ["uid", "iid"], "left_anti"))
-        first = allowed
+        tiered = materialize(need.select("uid", tier.alias("tier")))
+        redone = [ranked(model.recommendForUserSubset(tiered.where(F.col("tier") == t).select("uid"), 2 ** t))
+                  for t in sorted(r.tier for r in tiered.select("tier").distinct().collect())]
+        if redone:
+            first = materialize(reduce(DataFrame.unionByName, redone, first.join(tiered, "uid", "left_anti")))
+    zero = F.forall("features", lambda x: x == 0)
+    silent = model.userFactors.where(zero).select(F.col("id").alias("uid"))
+    excluded = ex.groupBy("uid").agg(F.count(F.lit(1)).alias("m"))
+    smallest = silent.join(excluded, "uid", "left").select(
+        "uid", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("m", F.lit(0)).cast("int"))).alias("iid"),
+        F.lit(0.0).alias("score")).join(enc.items.select("iid"), "iid", "left_semi")
+    listed = _with_allowed_twins(first.join(silent, "uid", "left_anti"), model.itemFactors, ex, k)
+    allowed = listed.unionByName(smallest).join(ex, ["uid", "iid"], "left_anti")
     best = Window.partitionBy("uid").orderBy(F.col("score").desc(), F.col("iid").asc())
-    top = first.select("*", F.row_number().over(best).alias("rank")).where(F.col("rank") <= k)
+    top = allowed.select("*", F.row_number().over(best).alias("rank")).where(F.col("rank") <= k)
     return top.join(enc.users, "uid").join(enc.items, "iid").select(
         enc.user_key, F.col("rank").cast("int").alias("rank"), enc.item_key, "score")
 
 
+def _with_allowed_twins(top: DataFrame, factors: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+    """``top`` lists ``(uid, iid, score)`` with, for every factor vector in them, enough of its smallest ids.
+
+    Of the ids that share a vector, a user needs the ``k`` smallest and one more
+    for each that is excluded, so the places ``1 .. k + excluded`` are looked up.
+    """
+    same = Window.partitionBy("features").orderBy("id")
+    twins = factors.select(F.col("id").alias("iid"), F.min("id").over(same).alias("twin"),
+                           F.row_number().over(same).alias("place"))
+    twins = materialize(twins)
+    of_item = twins.select("iid", "twin")
+    several = twins.where(F.col("place") == 2).select("twin")
+    gone = excluded.join(of_item.join(several, "twin", "left_semi"), "iid") \
+        .groupBy("uid", "twin").agg(F.count(F.lit(1)).alias("m"))
+    vectors = top.join(of_item, "iid").groupBy("uid", "twin").agg(F.max("score").alias("score"))
+    alone = vectors.join(several, "twin", "left_anti").select("uid", F.col("twin").alias("iid"), "score")
+    places = F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("m", F.lit(0)).cast("int"))).alias("place")
+    shared = vectors.join(several, "twin", "left_semi").join(gone, ["uid", "twin"], "left") \
+        .select("uid", "twin", "score", places).join(twins, ["twin", "place"]).select("uid", "iid", "score")
+    return alone.unionByName(shared)
+
+
 def save_dictionaries(enc: Encoded, path: str) -> str:
     """Write the dictionaries that decode a model's ids under ``path``."""
     enc.users.write.mode("overwrite").parquet(f"{path}/user_dictionary")

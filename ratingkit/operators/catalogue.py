@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.functions.text import location_part, plausible_age, strip
+from ratingkit.operators import keys
 
 BOOK_COLUMNS = ["isbn", "title", "author", "year", "publisher",
                 "image_url_s", "image_url_m", "image_url_l"]
@@ -40,6 +41,14 @@ def clean_catalogue(books: DataFrame) -> DataFrame:
     )
 
 
+def merge_delivery(stored: DataFrame | None, delivery: DataFrame, number: int) -> DataFrame:
+    """``stored`` with the rows of catalogue delivery ``number``; per isbn the latest delivery's row wins whole."""
+    values = ["title", "author", "year", "publisher"]
+    rows = delivery.select("isbn", *values, F.lit(number).cast("int").alias("delivery"))
+    rows = rows if stored is None else stored.unionByName(rows)
+    return keys.lookup_table(rows, "isbn", [*values, "delivery"], order_by=["delivery"])
+
+
 def reader_profiles(readers: DataFrame) -> DataFrame:
     """Reader dimension: city, region and country from the location, plausible age."""
     return readers.select(

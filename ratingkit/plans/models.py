@@ -10,8 +10,10 @@ same ``out`` stopped.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingkit import storage
@@ -25,6 +27,9 @@ BOOK_GRID = tuning.grid(ranks=[10, 11], regs=[0.0001, 0.01, 1.0], iters=[1, 10,
 SWEEP_ITERS = [1, 5, 10, 20, 30]
 SWEEP_RANK = 11
 SWEEP_REG = 0.0001
+# Block counts of the block sweep; AUTOMATIC lets the data and the cluster decide.
+AUTOMATIC = -1
+SWEEP_BLOCKS = (AUTOMATIC, 2, 4, 5, 10, 20)
 
 
 def _valid_book_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +121,31 @@ def als_iteration_sweep(spark: SparkSession, folder: str, out: str | None = None
     return gains.select("max_iter", "mse", "gain_pct")
 
 
+def als_block_sweep(spark: SparkSession, folder: str, out: str | None = None,
+                    blocks: tuple[int, ...] = SWEEP_BLOCKS) -> DataFrame:
+    """Time and training error of the Books preset by the number of blocks it is trained in.
+
+    ``AUTOMATIC`` stands for at least one block for each core, and more for many
+    ratings.  The settings run one after another, so their times compare; each
+    row is written as it finishes.  ``position`` ranks the settings by time.
+    """
+    base = out or storage.run_folder(spark, "als_block_sweep")
+    _, triples = _encoded_books(spark, folder, base)
+    automatic = als.block_count(triples.count(), least=spark.sparkContext.defaultParallelism)
+    for setting in blocks:
+        n_blocks = automatic if setting == AUTOMATIC else setting
+        start = time.monotonic()
+        model = als.fit_preset(triples, "books", blocks=n_blocks)
+        mse = metrics.mse(als.score(model, triples)).first()["mse"]
+        row = (setting, n_blocks, time.monotonic() - start, mse)
+        sinks.write_table(
+            spark.createDataFrame([row], "block_param int, n_blocks int, seconds double, mse double").coalesce(1),
+            f"{base}/settings/{setting}")
+    rows = spark.read.parquet(*[f"{base}/settings/{setting}" for setting in blocks])
+    order = Window.orderBy("seconds", "block_param")
+    return rows.withColumn("position", F.row_number().over(order).cast("int"))
+
+
 def book_als_holdout(spark: SparkSession, folder: str, train_share: float = 0.7,
                      seed: int = 42) -> DataFrame:
     """Books preset on about 70% of reader-book pairs, measured on both folds."""

@@ -167,6 +167,30 @@ def test_top_items_per_user_excludes_rated_items_exactly(spark, tiny):
         assert list(mine.item_key) == [key_of_item[i] for _, i in ranked], key
 
 
+def test_top_items_per_user_breaks_ties_by_id(spark):
+    # Made-up ratings: reader 1 alone rated items 1 to 40 alike, reader 3 gave only zeros.
+    rows = [(1, i, 5.0) for i in range(1, 41)] + [(2, i, 4.0) for i in (41, 42, 43)] + [(2, 1, 3.0), (3, 2, 0.0), (3, 44, 0.0)]
+    enc = als.encode(spark.createDataFrame(rows, "user_id int, item int, rating double"), "user_id", "item")
+    triples = enc.triples.persist()
+    model = als.fit(triples, rank=2, max_iter=3, reg=0.1, blocks=2)
+    uf, itf = _factors(model)
+    for exclude in (triples.select("uid", "iid"), triples.where("uid != 1 or iid < 10").select("uid", "iid"), None):
+        seen = {(r.uid, r.iid) for r in exclude.collect()} if exclude is not None else set()
+        got = als.top_items_per_user(model, enc, 5, exclude=exclude, slack=1).toPandas()
+        for uid in uf:
+            ranked = sorted((-round(float(uf[uid] @ itf[i]), 5), i) for i in itf if (uid, i) not in seen)[:5]
+            mine = got[got.user_id == uid].sort_values("rank")
+            assert list(mine.item) == [i for _, i in ranked], (uid, exclude)
+
+
+def test_block_sweep_ranks_settings_by_time(spark, tiny):
+    got = models.als_block_sweep(spark, tiny, blocks=(models.AUTOMATIC, 2)).toPandas().sort_values("position")
+    assert list(got.position) == [1, 2] and got.seconds.is_monotonic_increasing and got.seconds.min() > 0
+    n_blocks = dict(zip(got.block_param, got.n_blocks))
+    assert n_blocks == {models.AUTOMATIC: spark.sparkContext.defaultParallelism, 2: 2}
+    assert got.mse.max() < 1.2 * got.mse.min()
+
+
 def test_onboarding_recommendations_skip_rated_jokes(spark, tiny):
     got = models.joke_onboarding_recommendations(spark, tiny).toPandas()
     rated = run_sql(tiny, """SELECT user_id, joke_id FROM onboarding_ratings
