@@ -1,9 +1,10 @@
 """Removal of multi-line passages that occur again across a corpus.
 
-Each text is cut into runs of lines.  A hash over the last two line hashes
-decides where a run ends, so the cuts depend on the content alone and fall on
-the same lines again after an insertion.  Runs with equal digests are compared
-byte by byte with their first occurrence before they are removed.
+From every line with a word a run of lines begins.  A rolling hash over the line
+hashes decides where it ends, within a least and a largest number of words, so
+the cuts depend on the content alone and fall on the same lines again wherever
+a passage stands.  Runs with equal digests are compared byte by byte with their
+first occurrence before their lines are removed.
 """
 
 from __future__ import annotations
@@ -22,43 +23,47 @@ from ratingkit.llm.tables import stored
 from ratingkit.llm.words import hashes, windows
 from ratingkit.llm.workers import map_batches
 
-#: A run may end after any line but its first; of those, one in so many ends it.
-ONE_IN = 2
 #: Shorter runs are too common to be passages.
 LEAST_WORDS = 20
+#: A run ends at the line that brings it to so many words, unless the rolling hash ends it before.
+MOST_WORDS = 40
 
 
-def line_chunks(text: bytes) -> list[bytes]:
-    """The text as runs of two lines or more, line ends included; only the last run may have one line."""
-    lines = text.split(b"\n")
-    ends = windows(hashes(lines), 2) % np.uint64(ONE_IN) == 0
-    lines[:-1] = [line + b"\n" for line in lines[:-1]]
-    chunks, start = [], 0
-    for last in (np.flatnonzero(ends) + 1).tolist():
-        if last > start:
-            chunks.append(b"".join(lines[start : last + 1]))
-            start = last + 1
-    return [*chunks, b"".join(lines[start:])] if start < len(lines) else chunks
-
-
-def _content(chunk: bytes) -> bytes:
-    """What is compared: a run at the end of a text has no last line end."""
-    return chunk.removesuffix(b"\n")
-
+def line_chunks(text: bytes) -> dict[int, tuple[int, bytes]]:
+    """For the first line of every run its last line and its text, without the last line end.
 
-def _removable(chunk: bytes) -> bool:
-    return b"\n" in _content(chunk) and len(chunk.split()) >= LEAST_WORDS
+    A run has two lines or more.  Past ``LEAST_WORDS`` it ends where the hash of
+    the last two lines is no less than that of the next two.  So a repeated
+    passage of ``MOST_WORDS`` in whole lines always holds a run that is the same
+    in all texts, whatever surrounds it.
+    """
+    lines = text.split(b"\n")
+    words = np.fromiter((len(line.split()) for line in lines), np.int64, len(lines))
+    before = np.append(0, np.cumsum(words))
+    starts = np.flatnonzero((words[:-1] > 0) & (before[-1] - before[:-2] >= LEAST_WORDS))
+    if not len(starts):
+        return {}
+    places = np.append(0, np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)) + 1))
+    rolling = np.append(windows(hashes(lines), 2), np.uint64(0))
+    cuts = np.flatnonzero(rolling[:-1] >= rolling[1:]) + 1
+    least, most = (
+        np.maximum(np.searchsorted(before, before[starts] + size) - 1, starts + 1) for size in (LEAST_WORDS, MOST_WORDS)
+    )
+    ends = np.minimum(cuts[np.searchsorted(cuts, least)], most)
+    return {
+        start: (end, text[first:after])
+        for start, end, first, after in zip(starts.tolist(), ends.tolist(), places[starts].tolist(), (places[ends + 1] - 1).tolist())
+    }
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         rows, numbers, digests = [], [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
-            for number, chunk in enumerate(line_chunks(text or b"")):
-                if _removable(chunk):
-                    rows.append(row)
-                    numbers.append(number)
-                    digests.append(xxhash.xxh3_128_digest(_content(chunk)))
+            for number, (_, chunk) in line_chunks(text or b"").items():
+                rows.append(row)
+                numbers.append(number)
+                digests.append(xxhash.xxh3_128_digest(chunk))
         halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
         ids = batch.select(["doc_id", "version"]).take(pa.array(rows, pa.int64()))
         yield pa.RecordBatch.from_arrays(
@@ -69,11 +74,12 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _first_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        texts = [
-            _content(line_chunks(text)[number])
-            for text, number in zip(batch.column("text").to_pylist(), batch.column("number").to_pylist())
-        ]
-        yield pa.RecordBatch.from_arrays([batch.column("high"), batch.column("low"), pa.array(texts, pa.binary())], ["high", "low", "passage"])
+        found = []
+        for text, owned in zip(batch.column("text").to_pylist(), batch.column("owned").to_pylist()):
+            chunks = line_chunks(text)
+            found += [(x["high"], x["low"], chunks[x["number"]][1]) for x in owned]
+        high, low, passages = zip(*found)
+        yield pa.RecordBatch.from_arrays([pa.array(high, pa.int64()), pa.array(low, pa.int64()), pa.array(passages, pa.binary())], ["high", "low", "passage"])
 
 
 def _without(schema: T.StructType):
@@ -81,9 +87,13 @@ def _without(schema: T.StructType):
         for batch in slices(batches, "text"):
             texts, counts = [], []
             for text, again in zip(batch.column("text").to_pylist(), batch.column("again").to_pylist()):
-                chunks = line_chunks(text) if again else []
-                gone = {x["number"] for x in again or [] if _content(chunks[x["number"]]) == x["passage"]}
-                texts.append(b"".join(c for k, c in enumerate(chunks) if k not in gone) if gone else text)
+                chunks = line_chunks(text) if again else {}
+                gone = set()
+                for number, passage in ((x["number"], x["passage"]) for x in again or []):
+                    last, chunk = chunks[number]
+                    if chunk == passage:
+                        gone.update(range(number, last + 1))
+                texts.append(b"\n".join(line for k, line in enumerate(text.split(b"\n")) if k not in gone) if gone else text)
                 counts.append(len(gone))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("own"), pa.array(texts, pa.binary()), pa.array(counts, pa.int32())], schema.names
@@ -96,9 +106,9 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
     """``documents`` without the passages that an earlier document, or the same one, already has.
 
     A passage is a run of two or more lines with ``LEAST_WORDS`` words; its
-    first occurrence by ``doc_id``, then by place, stays.  ``text`` is replaced
-    and ``n_removed`` (int) counts the removed runs; other columns pass
-    unchanged, but for one named ``n_removed``, which is replaced.  Null texts
+    first occurrence by ``doc_id``, then by place, stays.  Runs overlap, and the
+    first occurrence of every line is kept.  ``text`` is replaced and
+    ``n_removed`` (int) counts the removed lines; other columns pass unchanged, but for one named ``n_removed``, which is replaced.  Null texts
     stay null.  Rows that repeat both ``doc_id`` and ``text`` count as one
     document and stay alike; a null ``doc_id`` sorts first.
     """
@@ -118,11 +128,13 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
         .select("high", "low", "first")
     )
     firsts = stored(firsts, "line-chunk-firsts")
-    owners = firsts.select(F.col("first.doc_id").alias("d"), F.col("first.version").alias("v"), F.col("first.number").alias("number"), "high", "low")
+    owners = firsts.groupBy(F.col("first.doc_id").alias("d"), F.col("first.version").alias("v")).agg(
+        F.collect_list(F.struct(F.col("first.number").alias("number"), "high", "low")).alias("owned")
+    )
     passages = (
         texts.select("doc_id", "version", "text")
         .join(owners, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")))
-        .select("high", "low", "number", "text")
+        .select("text", "owned")
         .transform(map_batches, _first_texts, "high long, low long, passage binary")
         .dropDuplicates(["high", "low"])
     )

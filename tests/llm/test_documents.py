@@ -62,11 +62,29 @@ def test_repeated_passages_go_but_for_the_first(spark):
         assert all(line in got[k].text for line in own[k].split("\n")[:4])
 
 
-def test_chunks_make_up_the_text():
-    for text in (b"", b"\n", b"a", b"a\nb", b"a\n\nb\n", "\n".join(sentence(k, 3) for k in range(99)).encode()):
-        chunks = line_chunks(text)
-        assert b"".join(chunks) == text
-        assert all(chunk.count(b"\n") >= 2 for chunk in chunks[:-1])
+def test_chunks_are_runs_of_lines_within_their_word_limits():
+    assert all(line_chunks(text) == {} for text in (b"", b"\n", b"a", b"a\nb", b"a\n\nb\n", b"word " * 99))
+    lines = "\n".join(sentence(k, 1 + k % 9) + "\n" * (k % 4 == 0) for k in range(99)).encode().split(b"\n")
+    chunks = line_chunks(b"\n".join(lines))
+    for first, (last, chunk) in chunks.items():
+        assert last > first and chunk == b"\n".join(lines[first : last + 1])
+        assert len(chunk.split()) >= 20 and (len(b" ".join(lines[first:last]).split()) < 40 or last == first + 1)
+    assert len(chunks) > 90
+
+
+def test_a_short_passage_is_found_wherever_it_stands(spark):
+    passages = [[sentence(1000 + 10 * p + k, 50 // n + 1) for k in range(n)] for p, n in enumerate((2, 3, 4, 5, 8))]
+    rows, own = [], {}
+    for p, passage in enumerate(passages):
+        for copy in range(6):
+            doc = 10 * p + copy
+            own[doc] = [sentence(5000 + 20 * doc + j, 9) for j in range(8)]
+            rows.append((doc, "\n".join(own[doc][:copy] + passage + own[doc][copy:]), None, None, None))
+    got = by_id(remove_repeated_chunks(frame(spark, rows)))
+    for doc, lines in own.items():
+        assert set(lines) <= set(got[doc].text.split("\n"))
+        assert (got[doc].n_removed == 0) == (doc % 10 == 0)
+        assert doc % 10 == 0 or got[doc].n_removed >= 2
 
 
 def test_passages_of_odd_rows(spark):
