@@ -123,16 +123,17 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
     )
     firsts = (
         chunks.groupBy("high", "low")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .filter("first != last")
+        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        .filter("n > 1")
         .select("high", "low", "first")
     )
     firsts = stored(firsts, "line-chunk-firsts")
     owners = firsts.groupBy(F.col("first.doc_id").alias("d"), F.col("first.version").alias("v")).agg(
         F.collect_list(F.struct(F.col("first.number").alias("number"), "high", "low")).alias("owned")
     )
+    # A text of one line holds no passage and need not be moved to look for one.
     passages = (
-        texts.select("doc_id", "version", "text")
+        texts.filter(F.contains("text", F.lit(b"\n"))).select("doc_id", "version", "text")
         .join(owners, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")))
         .select("text", "owned")
         .transform(map_batches, _first_texts, "high long, low long, passage binary")
