@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from ratingkit.llm.collocations import collocations
 from ratingkit.llm.licenses import license_labels
 from ratingkit.llm.line_chunks import remove_repeated_chunks
 from ratingkit.llm.metric_join import linked_vectors
@@ -20,6 +21,8 @@ from ratingkit.llm.mixing import mix_sources
 from ratingkit.llm.near_text import near_duplicates
 from ratingkit.llm.quality import quality_rules
 from ratingkit.llm.resharding import reshard, write_blocks
+from ratingkit.llm.secrets import find_secrets
+from ratingkit.llm.token_alignment import align_tokens
 from ratingkit.llm.token_files import id_checksums, read_token_files, write_token_files
 from ratingkit.llm.warc import payload_chunks, read_archives, write_archives
 from ratingkit.storage import run_folder
@@ -116,3 +119,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     files = write_archives(payload_chunks(spark.read.parquet(f"{folder}/pages.parquet")), out)
     records = read_archives(files, out, payloads=False).filter("last")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def aligned_tokens(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary lie to each other in every document."""
+    first = Path(vocabularies or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    second = Path(vocabularies or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return align_tokens(spark.read.parquet(f"{folder}/documents.parquet"), first, second)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold credentials, in known notations or in the format of those."""
+    return find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(spark.read.parquet(f"{folder}/documents.parquet"))

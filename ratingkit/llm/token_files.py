@@ -39,7 +39,7 @@ def _shown_bytes() -> dict[int, str]:
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> PretokenEncoder:
+def byte_level_encoder(vocabulary: str) -> PretokenEncoder:
     """Encodes pre-tokens with the tokenizer's model; a special token's name in a text is ordinary text."""
     tokenize, shown = Tokenizer.from_str(vocabulary).model.tokenize, _shown_bytes()
     return PretokenEncoder(
@@ -58,7 +58,7 @@ def write_token_files(documents: DataFrame, vocabulary: str, folder: str, end_id
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, before = _encoder(vocabulary), TaskContext.get().partitionId(), 0
+        encode, part, before = byte_level_encoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
             ids, counts = encode([text or "" for text in batch.column("text").to_pylist()])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
