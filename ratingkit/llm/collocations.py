@@ -6,14 +6,16 @@ of its prefix's stripe; the longest-lasting extension to the right is the
 stripe's maximum, and the one to the left is found through the stripes of
 phrases that end in it.
 
-Stripes are built for prefixes of 0, 1, 2 and 3 words in turn.  A phrase can
-only be frequent if both phrases within it that are one word shorter are, so
-each turn skips what the last one ruled out.
+Most phrases are rare and need no stripe.  A first pass counts all phrases by
+hash in a table of fixed size, where one place may stand for several of them.
+The second pass builds stripes for the phrases whose place has counts enough.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingkit.llm.batches import slices
-from ratingkit.llm.bit_sets import bit_set, found
 from ratingkit.llm.tables import stored
 from ratingkit.llm.words import hashes, windows
 from ratingkit.llm.workers import map_batches
@@ -33,16 +34,28 @@ LEAST_COUNT = 30
 SUBSUMED = 80
 SCALE = 2_000_000
 
-#: The stripe of a common prefix is dealt to so many tasks by its next words.
-PARTS = 1024
+#: A stripe is dealt to so many tasks by its next words, and that of single words, which holds all of them, to more.
+PARTS, WORD_PARTS = 16, 1024
 #: Words that a task counts before it passes stripes on.
 HELD = 4_000_000
 
+#: Places of the table that counts phrases by hash, and the parts in which it is added up.
+PLACES = 1 << 32
+TABLE_PARTS = 1024
+#: The table's verdict on so many neighbouring places is one bit of the 8 MB that every task gets.
+MERGED = 64
+
 #: Stands between pieces of text; no UTF-8 text has this byte.
 _BREAK = b"\xff"
 _CHARACTERS = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
 
+_STRIPE_TYPES = pa.schema(
+    [("size", pa.int32()), ("lang", pa.string()), ("prefix", pa.string()), ("part", pa.int32()), ("next", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))]
+)
+_STRIPE = _STRIPE_TYPES.names
+
+
 class _Vocabulary(dict):
     """Numbers from 1 for the words of one language; 0 is a break between pieces."""
 
@@ -67,19 +80,64 @@ def _word_hashes(words: list[bytes], languages: list[str]) -> np.ndarray:
     return hashes([word + b" " + language.encode() for word, language in zip(words, languages)])
 
 
-def _stripes(numbers: np.ndarray, words: list[bytes], languages: list[str], size: int, frequent: np.ndarray | None) -> pa.RecordBatch:
-    """The stripes of all phrases of ``size`` words in ``numbers``, which are places in ``words``; 0 is a break."""
-    own = _word_hashes(words, languages)
+def _phrase_places(own: np.ndarray, numbers: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the phrases of ``size`` words start, and their places in the table of counts; 0 is a break."""
     starts = np.flatnonzero(np.logical_and.reduce([numbers[j : len(numbers) - size + 1 + j] > 0 for j in range(size)]))
-    if frequent is not None:
-        likely = found(frequent, windows(own[numbers], size - 1))
-        starts = starts[likely[starts] & likely[starts + 1]]
+    return starts, windows(own[numbers], size)[starts] >> np.uint64(32)
+
+
+def _count_places(numbers: np.ndarray, words: list[bytes], languages: list[str], longest: int) -> Iterator[pa.RecordBatch]:
+    """How many phrases fall on each place, by part of the table."""
+    own, width = _word_hashes(words, languages), PLACES // TABLE_PARTS
+    for size in range(1, longest + 1):
+        places, counts = np.unique(_phrase_places(own, numbers, size)[1].astype(np.uint32), return_counts=True)
+        cuts = np.searchsorted(places, np.arange(TABLE_PARTS + 1, dtype=np.int64) * width).tolist()
+        gaps = np.diff(places, prepend=np.uint32(0))
+        gaps[[a for a, b in zip(cuts, cuts[1:]) if a < b]] = places[[a for a, b in zip(cuts, cuts[1:]) if a < b]] % np.uint32(width)
+        full = np.minimum(counts, 255).astype(np.uint8)
+        # Steps between places are small: byte by byte, most of what is shuffled is zeros.
+        steps = [gaps[a:b].view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in zip(cuts, cuts[1:])]
+        counted = [full[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(range(TABLE_PARTS), pa.int32()), pa.array(steps), pa.array(counted)], ["part", "steps", "counts"])
+
+
+def _frequent_places(least: int):
+    """One bit for every ``MERGED`` places of a part: whether one of them has ``least`` counts.  Rows come by part."""
+    width = PLACES // TABLE_PARTS
+
+    def verdict(part: int, table: np.ndarray) -> pa.RecordBatch:
+        bits = np.packbits((table >= least).reshape(-1, MERGED).any(axis=1), bitorder="little")
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits.tobytes()])], ["part", "bits"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, table = None, None
+        for batch in batches:
+            for part, steps, counts in zip(*(batch.column(c).to_pylist() for c in ("part", "steps", "counts"))):
+                if part != current:
+                    if table is not None:
+                        yield verdict(current, table)
+                    current, table = part, np.zeros(width, np.uint16)
+                places = np.cumsum(np.frombuffer(steps, np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0], dtype=np.int64)
+                # A task's count stops at 255; so does the sum, above any that matters.
+                table[places] = np.minimum(table[places] + np.frombuffer(counts, np.uint8), 255)
+        if table is not None:
+            yield verdict(current, table)
+
+    return run
+
+
+def _stripes(own: np.ndarray, numbers: np.ndarray, words: list[bytes], languages: list[str], size: int, frequent: np.ndarray) -> pa.RecordBatch:
+    """The stripes of all phrases of ``size`` words that may be frequent; ``numbers`` are places in ``words``, ``own`` their hashes."""
+    starts, places = _phrase_places(own, numbers, size)
+    bit = (places // np.uint64(MERGED)).astype(np.int64)
+    starts = starts[(frequent[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1]
     prefix = np.zeros(len(starts), np.int64)
     for j in range(size - 1):
         prefix = np.unique(prefix * len(words) + numbers[starts + j], return_inverse=True)[1]
     _, first, counts = np.unique(prefix * len(words) + numbers[starts + size - 1], return_index=True, return_counts=True)
-    part = (own % np.uint64(PARTS)).astype(np.int64)[numbers[starts[first] + size - 1]]
-    stripe = prefix[first] * PARTS + part
+    parts = PARTS if size > 1 else WORD_PARTS
+    part = (own % np.uint64(parts)).astype(np.int64)[numbers[starts[first] + size - 1]]
+    stripe = prefix[first] * parts + part
     order = np.argsort(stripe, kind="stable")
     stripe, at, counts = stripe[order], starts[first[order]], counts[order]
     heads = np.flatnonzero(np.diff(stripe, prepend=-1))
@@ -88,44 +146,69 @@ def _stripes(numbers: np.ndarray, words: list[bytes], languages: list[str], size
     leading = [texts.take(pa.array(numbers[at[heads] + j])) for j in range(size - 1)]
     return pa.RecordBatch.from_arrays(
         [
+            pa.array(np.full(len(heads), size), pa.int32()),
             pa.array(languages, pa.string()).take(pa.array(numbers[at[heads]])),
             pc.binary_join_element_wise(*leading, " ") if leading else pa.array([""] * len(heads), pa.string()),
-            pa.array(stripe[heads] % PARTS, pa.int32()),
+            pa.array(stripe[heads] % parts, pa.int32()),
             pa.ListArray.from_arrays(ends, texts.take(pa.array(numbers[at + size - 1]))),
             pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64())),
         ],
-        ["lang", "prefix", "part", "next", "counts"],
+        _STRIPE,
     )
 
 
-def _count(size: int, frequent: np.ndarray | None):
+def _all_stripes(frequent: np.ndarray, longest: int):
+    def run(numbers: np.ndarray, words: list[bytes], languages: list[str]) -> Iterator[pa.RecordBatch]:
+        own = _word_hashes(words, languages)
+        for size in range(1, longest + 1):
+            yield _stripes(own, numbers, words, languages, size, frequent)
+        # All words of a language, as a phrase of no words.
+        totals = Counter()
+        for language, n in zip(languages, np.bincount(numbers, minlength=len(words)).tolist()):
+            totals[language] += n
+        del totals[""]
+        rows = [(0, language, "", 0, [""], [n]) for language, n in totals.items()]
+        yield pa.RecordBatch.from_pylist([dict(zip(_STRIPE, row)) for row in rows], schema=_STRIPE_TYPES)
+
+    return run
+
+
+def _numbered(use):
+    """Apply ``use`` to the numbered words of a task's texts, so many at a time as may be held."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, languages, known, texts, held = [_BREAK], [""], {}, [], 0
         for batch in slices(batches, "text"):
             for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 if language not in known:
                     known[language] = _Vocabulary(language, words, languages)
-                found_words = pieces(text)
-                texts.append(np.fromiter(map(known[language].__getitem__, found_words), np.int64, len(found_words)))
-                held += len(found_words)
+                found = pieces(text)
+                texts.append(np.fromiter(map(known[language].__getitem__, found), np.int64, len(found)))
+                held += len(found)
             if held >= HELD:
-                yield _stripes(np.concatenate(texts), words, languages, size, frequent)
+                yield from use(np.concatenate(texts), words, languages)
                 words, languages, known, texts, held = [_BREAK], [""], {}, [], 0
         if held:
-            yield _stripes(np.concatenate(texts), words, languages, size, frequent)
+            yield from use(np.concatenate(texts), words, languages)
 
     return run
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every phrase, as :func:`_stripes` looks it up."""
-    for batch in batches:
-        phrases = [phrase.encode().split(b" ") for phrase in batch.column("phrase").to_pylist()]
-        languages = batch.column("lang").to_pylist()
-        if phrases:
-            size = len(phrases[0])
-            rows = _word_hashes([w for words in phrases for w in words], [x for x in languages for _ in range(size)])
-            yield pa.RecordBatch.from_arrays([pa.array(windows(rows, size)[::size].view(np.int64))], ["hash"])
+def _likely_frequent(texts: DataFrame, longest: int, least: int) -> np.ndarray:
+    """The table's verdicts on all places: a bit array of ``PLACES / MERGED`` bits."""
+    if least > 255:
+        raise ValueError("the table counts to 255")
+    count = _numbered(partial(_count_places, longest=longest))
+    parts = (
+        texts.transform(map_batches, count, "part int, steps binary, counts binary").filter(F.length("steps") > 0)
+        .repartition("part").sortWithinPartitions("part")
+        .transform(map_batches, _frequent_places(least), "part int, bits binary")
+        .collect()  # TABLE_PARTS rows of 8 KB
+    )
+    bits = np.zeros((TABLE_PARTS, PLACES // TABLE_PARTS // MERGED // 8), np.uint8)
+    for row in parts:
+        bits[row.part] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
 
 
 def phrase_counts(documents: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -135,29 +218,19 @@ def phrase_counts(documents: DataFrame, longest: int = LONGEST, least: int = LEA
     its occurrences, overlaps included, and is ``least`` or more.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    count = _numbered(_all_stripes(_likely_frequent(texts, longest, least), longest))
+    stripes = texts.transform(map_batches, count, "size int, lang string, prefix string, part int, next array<string>, counts array<long>")
     phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-    levels, totals, frequent = [], None, None
-    for size in range(1, longest + 1):
-        stripes = texts.transform(
-            map_batches, _count(size, frequent), "lang string, prefix string, part int, next array<string>, counts array<long>"
-        )
+    merged = (
         # Dealt by stripe: merging the entries needs no second shuffle.
-        merged = (
-            stripes.repartition("lang", "prefix", "part")
-            .select("lang", "prefix", "part", F.inline(F.arrays_zip("next", "counts")))
-            .groupBy("lang", "prefix", "part", "next").agg(F.sum("counts").alias("f"))
-        )
-        if size == 1:
-            merged = stored(merged, "phrase-words")
-            totals = merged.groupBy("lang").agg(F.sum("f").alias("n"))
-        kept = merged.filter(F.col("f") >= least).select("lang", "prefix", "next", phrase.alias("phrase"), F.lit(size).alias("size"), "f")
-        levels.append(stored(kept, "phrase-stripes"))
-        if size < longest:
-            frequent = bit_set(levels[-1].select("lang", "phrase").transform(map_batches, _hashed, "hash long"))
-    phrases = levels[0]
-    for level in levels[1:]:
-        phrases = phrases.union(level)
-    return totals, phrases
+        stripes.repartition("size", "lang", "prefix", "part")
+        .select("size", "lang", "prefix", "part", F.inline(F.arrays_zip("next", "counts")))
+        .groupBy("size", "lang", "prefix", "part", "next").agg(F.sum("counts").alias("f"))
+        .filter((F.col("size") == 0) | (F.col("f") >= least))
+        .select("lang", "prefix", "next", phrase.alias("phrase"), "size", "f")
+    )
+    merged = stored(merged, "phrase-stripes")
+    return merged.filter("size = 0").select("lang", F.col("f").alias("n")), merged.filter("size > 0")
 
 
 def collocations(documents: DataFrame, most: int = 2000) -> DataFrame:
