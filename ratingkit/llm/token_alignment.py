@@ -12,7 +12,7 @@ steps, and a second pass over the documents looks the counts up.
 from __future__ import annotations
 
 import hashlib
-import json
+import os
 import pickle
 import re
 import uuid
@@ -26,11 +26,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
+from tokenizers import Tokenizer
 
 from ratingkit.llm.batches import slices
 from ratingkit.llm.perfect_hash import PerfectHash
 from ratingkit.llm.tables import stored
-from ratingkit.llm.token_files import byte_level_encoder
 from ratingkit.llm.workers import map_batches
 
 #: Pairs are dealt by their hash to so many parts, each with its own perfect hash and vector.
@@ -39,57 +39,62 @@ PARTS = 64
 BRANCHES = 8
 #: Pairs whose counts a worker holds at a time; with more distinct pairs, documents are gone through again.
 PAIRS_AT_ONCE = 8_000_000
+#: Segments that are encoded in one go.
+TOGETHER = 500
 #: Segments of text that a worker remembers, and pairs that it counts, before it starts afresh.
 REMEMBERED = 300_000
 COUNTED = 4_000_000
 
 
+def _flat(lists: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int64, sum(map(len, lists)))
+
+
 class _Aligner:
     """Aligned segments of texts: parts that neither vocabulary ever joins to what comes before or after."""
 
     def __init__(self, first: str, second: bytes):
         model = sentencepiece_model_pb2.ModelProto.FromString(second)
+        if model.normalizer_spec.name != "identity" or not model.trainer_spec.byte_fallback:
+            raise ValueError("the pieces must keep every byte of a text")
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
-        self._bytes = [
-            bytes([int(p.piece[3:5], 16)]) if p.type == kinds.BYTE else p.piece.replace("▁", " ").encode() for p in model.pieces
-        ]
+        pieces = [p.piece.replace("▁", " ") for p in model.pieces if p.type == kinds.NORMAL]
         # The space before a text is part of its first segment.
         model.normalizer_spec.add_dummy_prefix = False
         self._second = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
-        self._first = byte_level_encoder(first)
+        # Spark runs a task on every core already; more threads would only take more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._first = Tokenizer.from_str(first)
+        self._first.encode_special_tokens = True
         # A byte-level token shows each byte as one character.
-        lengths = {number: len(token) for token, number in json.loads(first)["model"]["vocab"].items()}
-        self.first_lengths = np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
-        self._second_lengths = np.fromiter(map(len, self._bytes), np.int64, len(self._bytes))
-        self.n_second = len(self._bytes)
-        # A cut is safe before white space that no piece has after another character.
-        inner = {c for p in self._bytes for c in p.decode("utf-8", "ignore")[1:]}
-        cuts = "".join(c for c in " \n" if c not in inner)
-        self.split = re.compile(rf"\s*\S+(?:[^\S{cuts}]\s*\S*)*|\s+").findall
+        self.first_lengths = np.array([len(self._first.id_to_token(n)) for n in range(self._first.get_vocab_size())])
+        self._second_lengths = np.array([1 if p.type == kinds.BYTE else len(p.piece.replace("▁", " ").encode()) for p in model.pieces])
+        self.n_second = len(model.pieces)
+        # A segment ends after a letter or digit, unless it is one that a piece joins to what follows.
+        joined = re.escape("_" + "".join({m[0] for p in pieces for m in re.finditer(r"\w(?=\W)", p)}))
+        self.split = re.compile(rf"\W*\w+(?:(?<=[{joined}])\W+\w*)*|\W+").findall
         self._shown = [str(n) for n in range(max(len(self.first_lengths), self.n_second))]
 
-    def align(self, segments: list[str], listed: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
-        """For each segment ``[failed, n_a, n_b, n_groups, n_links]``; all its linked pairs, how often each, and in which segment; its groups as text."""
-        raw = [segment.encode() for segment in segments]
-        a, a_counts = self._first(segments)
-        b_lists = self._second.encode(segments, num_threads=1)
-        failed = np.zeros(len(segments), bool)
-        if b"".join(map(self._bytes.__getitem__, chain.from_iterable(b_lists))) != b"".join(raw):
-            failed[:] = [b"".join(map(self._bytes.__getitem__, ids)) != text for ids, text in zip(b_lists, raw)]
-        b_counts = np.fromiter(map(len, b_lists), np.int64, len(b_lists))
-        b = np.fromiter(chain.from_iterable(b_lists), np.int64, int(b_counts.sum()))
-        if failed.any():
-            a, b = a[~np.repeat(failed, a_counts)], b[~np.repeat(failed, b_counts)]
-            a_counts, b_counts = a_counts * ~failed, b_counts * ~failed
+    def align(self, inner: list[str], last: list[str], lossy: list[str], listed: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
+        """Align segments from within texts, from their ends, and those that the second vocabulary can't restore.
+
+        For each in this order: ``[lossy, n_a, n_b, n_groups, n_links]``; all
+        linked pairs, how often each, and in which segment; the groups as text.
+        """
+        # Segments from within texts can stand in any order: encoded together, they stay apart.
+        texts = ["".join(inner[k : k + TOGETHER]) for k in range(0, len(inner), TOGETHER)] + last
+        a = _flat([found.ids for found in self._first.encode_batch_fast(texts, add_special_tokens=False)])
+        b = _flat(self._second.encode(texts, num_threads=1))
+        ends_at = np.cumsum([len(segment.encode()) for segment in inner + last] + [0] * len(lossy), dtype=np.int64)
         a_ends, b_ends = np.cumsum(self.first_lengths[a]), np.cumsum(self._second_lengths[b])
         ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
-        # The group that a segment's last token belongs to closes the segment.
-        closed = np.append(-1, a_group)[np.cumsum(a_counts)] + 1
-        n_groups = np.diff(closed, prepend=0)
-        owner = np.repeat(np.arange(len(segments)), n_groups)
+        a_counts, b_counts, n_groups = (np.diff(np.searchsorted(x, ends_at, "right"), prepend=0) for x in (a_ends, b_ends, ends))
+        closed = np.cumsum(n_groups)
+        owner = np.repeat(np.arange(len(ends_at)), n_groups)
         sizes = np.bincount(a_group, minlength=len(ends)) * np.bincount(b_group, minlength=len(ends))
         links = np.diff(np.append(0, np.cumsum(sizes))[closed], prepend=0)
+        failed = np.arange(len(ends_at)) >= len(inner) + len(last)
         figures = np.stack([failed, a_counts, b_counts, n_groups, links], axis=1).astype(np.int64)
         # Equal ids within a group count together, so a long group has few different pairs.
         a_key, a_times = np.unique(a_group * len(self._shown) + a, return_counts=True)
@@ -166,10 +171,14 @@ class _Segments:
         if len(self._numbers) > REMEMBERED:
             self._clear()
         found = [self._aligner.split(" " + text) if text else [] for text in texts]
-        fresh = list(set(chain.from_iterable(found)) - self._numbers.keys())
+        last = {segments[-1] for segments in found if segments} - self._numbers.keys()
+        fresh = set(chain.from_iterable(found)) - self._numbers.keys()
         if fresh:
-            self._numbers.update(zip(fresh, range(len(self._numbers), len(self._numbers) + len(fresh))))
-            figures, pairs, times, owner, listed = self._aligner.align(fresh, self._counts is not None)
+            # The only character that the second vocabulary loses is its own sign for a space.
+            lossy = [segment for segment in fresh if "▁" in segment]
+            inner, last = list(fresh.difference(last, lossy)), list(last.difference(lossy))
+            self._numbers.update(zip(chain(inner, last, lossy), range(len(self._numbers), len(self._numbers) + len(fresh))))
+            figures, pairs, times, owner, listed = self._aligner.align(inner, last, lossy, self._counts is not None)
             if self._counts is None:
                 self.pairs = np.concatenate([self.pairs, pairs])
                 self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.bincount(owner, minlength=len(fresh))))
