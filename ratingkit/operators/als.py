@@ -11,27 +11,28 @@ jobs around it need:
 
 Presets (rank, iterations, regularization) used by the jobs are listed in
 ``PRESETS``.  ``pyspark.ml`` multiplies the penalty by each user's and item's
-rating count, and needs an explicit block count.  The count follows from the
-number of ratings alone, so results are reproducible for a given seed.
+rating count, and needs an explicit block count, see :func:`block_count`.
 """
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingkit.operators import keys
-from ratingkit.storage import checkpoint_root, materialize
+from ratingkit.operators import keys, topk
+from ratingkit.storage import checkpoint_root
 
 DEFAULT_SEED = 42
-# Training is split into at least LEAST_BLOCKS blocks, and into one for each RATINGS_PER_BLOCK ratings.
+# Training is split into LEAST_BLOCKS blocks or more, but not into more than BLOCKS_PER_CORE for each core.
 LEAST_BLOCKS = 10
-RATINGS_PER_BLOCK = 1_000_000
+BLOCKS_PER_CORE = 4
+# Ratings in each pair of a user block and an item block.
+RATINGS_PER_PAIR = 10_000
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,19 @@ def encode(ratings: DataFrame, user_key: str, item_key: str, rating: str = "rati
     return Encoded(triples, users, items, user_key, item_key)
 
 
-def block_count(n_ratings: int, least: int = LEAST_BLOCKS) -> int:
-    """How many blocks of users and of items to train ``n_ratings`` ratings in."""
-    return max(least, -(-n_ratings // RATINGS_PER_BLOCK))
+def block_count(n_ratings: int, cores: int) -> int:
+    """How many blocks of users, and of items, to train ``n_ratings`` ratings in.
+
+    Every pair of blocks has its own buffers, so the count grows with the square
+    root of the ratings, up to a few blocks for each core.
+    """
+    wanted = math.isqrt(n_ratings // RATINGS_PER_PAIR)
+    return max(LEAST_BLOCKS, min(wanted, BLOCKS_PER_CORE * cores))
+
+
+def blocks_for(triples: DataFrame) -> int:
+    """:func:`block_count` of these ratings on this cluster."""
+    return block_count(triples.count(), triples.sparkSession.sparkContext.defaultParallelism)
 
 
 def fit(triples: DataFrame, rank: int, max_iter: int, reg: float, seed: int = DEFAULT_SEED,
@@ -87,10 +98,10 @@ def fit(triples: DataFrame, rank: int, max_iter: int, reg: float, seed: int = DE
         rating: str = "rating") -> ALSModel:
     """Fit explicit ALS.  Training is eager: this runs the Spark jobs.
 
-    Without ``blocks`` their number grows with the ratings (:func:`block_count`).
+    Without ``blocks`` their number follows from the ratings (:func:`block_count`).
     """
     checkpoint_root(triples.sparkSession)
-    blocks = blocks or block_count(triples.count())
+    blocks = blocks or blocks_for(triples)
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
         numUserBlocks=blocks, numItemBlocks=blocks,
@@ -119,120 +130,52 @@ def score(model: ALSModel, rows: DataFrame, out: str = "prediction") -> DataFram
     return scored.withColumn(out, F.when(~F.isnan(p), p)).drop("__p")
 
 
-def factors_as_columns(factors: DataFrame, rank: int, id_col: str, prefix: str = "a") -> DataFrame:
-    """``(id, features array)`` to ``(id_col, a0, ..., a<rank-1>)`` double columns."""
-    return factors.select(
-        F.col("id").alias(id_col),
-        *[F.col("features")[i].cast("double").alias(f"{prefix}{i}") for i in range(rank)])
-
-
-def _with_ties(top: DataFrame, factors: DataFrame, id_col: str, k: int) -> DataFrame:
-    """``top`` lists (with ``id_col`` and ``score``) and, for every entry, the ``k`` smallest ids with its factors.
-
-    Equal factors have equal scores, so one of them stands for all.
-    """
-    same = Window.partitionBy("features").orderBy("id")
-    twins = factors.select("features", "id", F.row_number().over(same).alias("n")).where(F.col("n") <= k)
-    return (
-        top.join(factors.select(F.col("id").alias(id_col), "features"), id_col).drop(id_col).distinct()
-        .join(twins.select("features", F.col("id").alias(id_col)), "features").drop("features")
-    )
+def _vectors(factors: DataFrame, key: str) -> DataFrame:
+    return factors.select(F.col("id").alias(key), F.col("features").alias("v"))
 
 
 def top_users_per_item(model: ALSModel, enc: Encoded, k: int) -> DataFrame:
     """``(item key, rank, user key, score)``: the ``k`` best users of every item.
 
     Equal scores go to the smaller id (ids follow the sorted key order, so that
-    is the smaller key).  pyspark.ml's blocked top-k keeps no order among equal
-    scores, so users with the same factors as a listed one are put next to it
-    before the ranking.  An item rated only 0 has all-zero factors and scores
-    every user 0: it gets the ``k`` smallest ids.
+    is the smaller key).
     """
-    zero = F.forall("features", lambda x: x == 0)
-    flat = model.recommendForAllItems(k).select("iid", F.explode("recommendations").alias("rec")).select(
-        "iid", F.col("rec.uid").alias("uid"), F.col("rec.rating").cast("double").alias("score"))
-    silent = model.itemFactors.where(zero).select(F.col("id").alias("iid"))
-    listed = _with_ties(flat.join(silent, "iid", "left_anti"), model.userFactors, "uid", k)
-    smallest = [row.id for row in model.userFactors.select("id").orderBy("id").limit(k).collect()]
-    first = F.array(*map(F.lit, smallest)).cast("array<int>")
-    listed = listed.select("iid", "uid", "score").unionByName(
-        silent.select("iid", F.explode(first).alias("uid"), F.lit(0.0).alias("score")))
-    order = Window.partitionBy("iid").orderBy(F.col("score").desc(), F.col("uid").asc())
-    top = listed.select("*", F.row_number().over(order).alias("rank")).where(F.col("rank") <= k)
-    return top.join(enc.items, "iid").join(enc.users, "uid").select(
-        enc.item_key, F.col("rank").cast("int").alias("rank"), enc.user_key, "score")
-
-
-def top_items_per_user(model: ALSModel, enc: Encoded, k: int,
-                       exclude: DataFrame | None = None, slack: int = 10) -> DataFrame:
+    best = topk.best_matches(_vectors(model.itemFactors, "q"), _vectors(model.userFactors, "t"), k)
+    return best.join(enc.items, F.col("q") == F.col("iid")).join(enc.users, F.col("t") == F.col("uid")).select(
+        enc.item_key, "rank", enc.user_key, "score")
+
+
+def top_items_per_user(model: ALSModel, enc: Encoded, k: int, exclude: DataFrame | None = None,
+                       users: DataFrame | None = None) -> DataFrame:
     """``(user key, rank, item key, score)``: each user's ``k`` best items, ties to the smaller id.
 
     ``exclude`` holds ``(uid, iid)`` pairs that may not be listed, such as items
-    already rated.  The ``k + slack`` best items of every user are taken first.
-    Users left with fewer than ``k`` allowed items get a list long enough to
-    cover all of their excluded ones, in power-of-two tiers of that length, so
-    a user who rated half the catalogue does not lengthen everyone's list.
-
-    A list cut by pyspark.ml keeps any of the items that tie at its end.  Items
-    with the same factors always tie, so the smallest allowed ids among them
-    take their places.  A user with all-zero factors scores every item 0 and
-    gets the smallest allowed ids; this takes every id of the item dictionary
-    to be in the model.
+    already rated.  ``users`` holds the ``uid`` of those who get a list, all by default.
     """
-    def ranked(recs: DataFrame) -> DataFrame:
-        return recs.select("uid", F.explode("recommendations").alias("rec")).select(
-            "uid", F.col("rec.iid").alias("iid"), F.col("rec.rating").cast("double").alias("score"))
-
-    spark = model.userFactors.sparkSession
-    ex = exclude.select("uid", "iid").distinct() if exclude is not None \
-        else spark.createDataFrame([], "uid int, iid int")
-    # Read several times below: computed once and kept.
-    first = materialize(ranked(model.recommendForAllUsers(k + (slack if exclude is not None else 0))))
+    queries = _vectors(model.userFactors, "q")
+    if users is not None:
+        queries = queries.join(users.select(F.col("uid").alias("q")).distinct(), "q", "left_semi")
     if exclude is not None:
-        allowed = first.join(ex, ["uid", "iid"], "left_anti").groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
-        short = model.userFactors.select(F.col("id").alias("uid")) \
-            .join(allowed, "uid", "left").where(F.coalesce("n", F.lit(0)) < k).select("uid")
-        need = ex.join(short, "uid", "left_semi").groupBy("uid").agg(F.count(F.lit(1)).alias("m"))
-        tier = F.ceil(F.log2(F.col("m") + F.lit(k))).cast("int")
-        tiered = materialize(need.select("uid", tier.alias("tier")))
-        redone = [ranked(model.recommendForUserSubset(tiered.where(F.col("tier") == t).select("uid"), 2 ** t))
-                  for t in sorted(r.tier for r in tiered.select("tier").distinct().collect())]
-        if redone:
-            first = materialize(reduce(DataFrame.unionByName, redone, first.join(tiered, "uid", "left_anti")))
-    zero = F.forall("features", lambda x: x == 0)
-    silent = model.userFactors.where(zero).select(F.col("id").alias("uid"))
-    excluded = ex.groupBy("uid").agg(F.count(F.lit(1)).alias("m"))
-    smallest = silent.join(excluded, "uid", "left").select(
-        "uid", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("m", F.lit(0)).cast("int"))).alias("iid"),
-        F.lit(0.0).alias("score")).join(enc.items.select("iid"), "iid", "left_semi")
-    listed = _with_allowed_twins(first.join(silent, "uid", "left_anti"), model.itemFactors, ex, k)
-    allowed = listed.unionByName(smallest).join(ex, ["uid", "iid"], "left_anti")
-    best = Window.partitionBy("uid").orderBy(F.col("score").desc(), F.col("iid").asc())
-    top = allowed.select("*", F.row_number().over(best).alias("rank")).where(F.col("rank") <= k)
-    return top.join(enc.users, "uid").join(enc.items, "iid").select(
-        enc.user_key, F.col("rank").cast("int").alias("rank"), enc.item_key, "score")
-
-
-def _with_allowed_twins(top: DataFrame, factors: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-    """``top`` lists ``(uid, iid, score)`` with, for every factor vector in them, enough of its smallest ids.
-
-    Of the ids that share a vector, a user needs the ``k`` smallest and one more
-    for each that is excluded, so the places ``1 .. k + excluded`` are looked up.
+        exclude = exclude.select(F.col("uid").alias("q"), F.col("iid").alias("t"))
+    best = topk.best_matches(queries, _vectors(model.itemFactors, "t"), k, exclude)
+    return best.join(enc.users, F.col("q") == F.col("uid")).join(enc.items, F.col("t") == F.col("iid")).select(
+        enc.user_key, "rank", enc.item_key, "score")
+
+
+def similar_items(model: ALSModel, enc: Encoded, k: int) -> DataFrame:
+    """``(item key, rank, similar_<item key>, similarity)``: the ``k`` other items with the most similar factors.
+
+    The similarity is the cosine to six decimals.  An item with all-zero factors
+    has none and is not listed; equal similarities go to the smaller id.
     """
-    same = Window.partitionBy("features").orderBy("id")
-    twins = factors.select(F.col("id").alias("iid"), F.min("id").over(same).alias("twin"),
-                           F.row_number().over(same).alias("place"))
-    twins = materialize(twins)
-    of_item = twins.select("iid", "twin")
-    several = twins.where(F.col("place") == 2).select("twin")
-    gone = excluded.join(of_item.join(several, "twin", "left_semi"), "iid") \
-        .groupBy("uid", "twin").agg(F.count(F.lit(1)).alias("m"))
-    vectors = top.join(of_item, "iid").groupBy("uid", "twin").agg(F.max("score").alias("score"))
-    alone = vectors.join(several, "twin", "left_anti").select("uid", F.col("twin").alias("iid"), "score")
-    places = F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("m", F.lit(0)).cast("int"))).alias("place")
-    shared = vectors.join(several, "twin", "left_semi").join(gone, ["uid", "twin"], "left") \
-        .select("uid", "twin", "score", places).join(twins, ["twin", "place"]).select("uid", "iid", "score")
-    return alone.unionByName(shared)
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    directed = model.itemFactors.select("id", "features", length.alias("length")).where("length > 0") \
+        .select("id", F.transform("features", lambda x: x / F.col("length")).alias("features"))
+    found = topk.best_matches(
+        _vectors(directed, "q"), _vectors(directed, "t"), k, directed.select(F.col("id").alias("q"), F.col("id").alias("t")), decimals=6)
+    other = enc.items.select(F.col("iid").alias("t"), F.col(enc.item_key).alias(f"similar_{enc.item_key}"))
+    return found.join(enc.items, F.col("q") == F.col("iid")).join(other, "t").select(
+        enc.item_key, "rank", f"similar_{enc.item_key}", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "score")).alias("similarity"))
 
 
 def save_dictionaries(enc: Encoded, path: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingkit import storage
-from ratingkit.operators import als, catalogue, classify, keys, metrics, prepare, topk, tuning
+from ratingkit.operators import als, catalogue, classify, keys, metrics, prepare, tuning
 from ratingkit.plans import jokes
 from ratingkit.sources import sinks, tables
 
@@ -125,13 +125,12 @@ def als_block_sweep(spark: SparkSession, folder: str, out: str | None = None,
                     blocks: tuple[int, ...] = SWEEP_BLOCKS) -> DataFrame:
     """Time and training error of the Books preset by the number of blocks it is trained in.
 
-    ``AUTOMATIC`` stands for at least one block for each core, and more for many
-    ratings.  The settings run one after another, so their times compare; each
+    ``AUTOMATIC`` stands for the count that all jobs use.  The settings run one after another, so their times compare; each
     row is written as it finishes.  ``position`` ranks the settings by time.
     """
     base = out or storage.run_folder(spark, "als_block_sweep")
     _, triples = _encoded_books(spark, folder, base)
-    automatic = als.block_count(triples.count(), least=spark.sparkContext.defaultParallelism)
+    automatic = als.blocks_for(triples)
     for setting in blocks:
         n_blocks = automatic if setting == AUTOMATIC else setting
         start = time.monotonic()
@@ -252,15 +251,25 @@ def reader_top_books_job(spark: SparkSession, folder: str, user_id: int | None =
         user = enc.users.where(F.col("uid") == (top.uid if top else -1))
     else:
         user = enc.users.where(F.col("user_id") == F.lit(user_id).cast("long"))
-    preset = als.PRESETS["books"]
-    query = user.join(als.factors_as_columns(model.userFactors, preset.rank, "uid"), "uid") \
-        .select("user_id", *[f"a{i}" for i in range(preset.rank)])
-    items = als.factors_as_columns(model.itemFactors, preset.rank, "iid").join(enc.items, "iid")
-    best = topk.top_targets_for_few(query, items, k, "user_id", "iid",
-                                    [f"a{i}" for i in range(preset.rank)], max_queries=1)
+    best = als.top_items_per_user(model, enc, k, users=user)
+    titles = catalogue.distinct_books(tables.books(spark, folder), ["isbn", "title"])
+    return best.join(titles, "isbn", "left").select("user_id", "rank", "isbn", "title", "score")
+
+
+def similar_books_job(spark: SparkSession, folder: str, k: int = 5, out: str | None = None) -> DataFrame:
+    """For every rated book the ``k`` most similar ones by the Books preset's factors, for a "similar books" list.
+
+    Books rated only 0 have no factors to compare and are left out.  Writes the
+    model with its dictionaries and the list.
+    """
+    base = out or storage.run_folder(spark, "similar_books_job")
+    enc, triples = _encoded_books(spark, folder, base)
+    model = als.fit_preset(triples, "books")
+    als.save(model, enc, base)
     titles = catalogue.distinct_books(tables.books(spark, folder), ["isbn", "title"])
-    return best.join(enc.items, "iid").join(titles, "isbn", "left").select(
-        "user_id", "rank", "isbn", "title", "score")
+    similar = als.similar_items(model, enc, k).join(titles.toDF("similar_isbn", "similar_title"), "similar_isbn", "left")
+    return sinks.write_and_reload(
+        similar.select("isbn", "rank", "similar_isbn", "similar_title", "similarity"), f"{base}/similar_books")
 
 
 # ---------------------------------------------------------------- jokes
@@ -289,8 +298,7 @@ def joke_fit_job(spark: SparkSession, folder: str, out: str | None = None) -> Da
         F.lit(f"{base}/model").alias("model_path"))
 
 
-def joke_onboarding_recommendations(spark: SparkSession, folder: str, k: int = 5,
-                                    max_users: int = 10_000) -> DataFrame:
+def joke_onboarding_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Five unseen jokes for each onboarding user, from a model trained on the
     file ratings plus the onboarding ratings."""
     base = storage.run_folder(spark, "joke_onboarding_recommendations")
@@ -299,17 +307,8 @@ def joke_onboarding_recommendations(spark: SparkSession, folder: str, k: int = 5
     enc = als.encode(training, "user_id", "joke_id", extra=["source"])
     triples = sinks.write_and_reload(enc.triples, f"{base}/triples")
     model = als.fit_preset(triples, "wide")
-    preset = als.PRESETS["wide"]
-    cols = [f"a{i}" for i in range(preset.rank)]
-    onboarding = triples.where(F.col("source") == "onboarding")
-    users = onboarding.select("uid").distinct()
-    query = users.join(als.factors_as_columns(model.userFactors, preset.rank, "uid"), "uid")
-    items = als.factors_as_columns(model.itemFactors, preset.rank, "iid")
-    best = topk.top_targets_for_few(query.select("uid", *cols), items, k, "uid", "iid", cols,
-                                    excluded=onboarding.select("uid", "iid"),
-                                    max_queries=max_users)
-    return best.join(enc.users, "uid").join(enc.items, "iid").select(
-        "user_id", "rank", "joke_id", "score")
+    onboarding = triples.where(F.col("source") == "onboarding").select("uid", "iid")
+    return als.top_items_per_user(model, enc, k, exclude=onboarding, users=onboarding)
 
 
 # ---------------------------------------------------------------- classifier

@@ -117,9 +117,10 @@ def test_grid_search_refits_when_the_ratings_changed(spark, tiny):
     assert abs(again.mse - fresh.mse) < 1e-6
 
 
-def test_more_ratings_train_in_more_blocks():
-    assert als.block_count(0) == als.block_count(1000) == als.LEAST_BLOCKS
-    assert als.block_count(50_000_001) == 51
+def test_more_ratings_train_in_more_blocks_up_to_a_bound():
+    counts = {10**3: 10, 10**6: 10, 10**9: 316, 10**12: 4000}
+    assert {n: als.block_count(n, cores=1000) for n in counts} == counts
+    assert als.block_count(10**12, cores=1) == als.LEAST_BLOCKS
 
 
 def test_holdout_counts_add_up(spark, tiny):
@@ -153,8 +154,7 @@ def test_top_items_per_user_excludes_rated_items_exactly(spark, tiny):
     enc = als.encode(spark.createDataFrame(rows), "user_key", "item_key")
     triples = enc.triples.persist()
     model = als.fit(triples, rank=3, max_iter=5, reg=0.05, blocks=2)
-    got = als.top_items_per_user(model, enc, 10, exclude=triples.select("uid", "iid"),
-                                 slack=1).toPandas()
+    got = als.top_items_per_user(model, enc, 10, exclude=triples.select("uid", "iid")).toPandas()
     uf, itf = _factors(model)
     t = triples.toPandas()
     users = enc.users.toPandas()
@@ -176,7 +176,7 @@ def test_top_items_per_user_breaks_ties_by_id(spark):
     uf, itf = _factors(model)
     for exclude in (triples.select("uid", "iid"), triples.where("uid != 1 or iid < 10").select("uid", "iid"), None):
         seen = {(r.uid, r.iid) for r in exclude.collect()} if exclude is not None else set()
-        got = als.top_items_per_user(model, enc, 5, exclude=exclude, slack=1).toPandas()
+        got = als.top_items_per_user(model, enc, 5, exclude=exclude).toPandas()
         for uid in uf:
             ranked = sorted((-round(float(uf[uid] @ itf[i]), 5), i) for i in itf if (uid, i) not in seen)[:5]
             mine = got[got.user_id == uid].sort_values("rank")
@@ -187,7 +187,7 @@ def test_block_sweep_ranks_settings_by_time(spark, tiny):
     got = models.als_block_sweep(spark, tiny, blocks=(models.AUTOMATIC, 2)).toPandas().sort_values("position")
     assert list(got.position) == [1, 2] and got.seconds.is_monotonic_increasing and got.seconds.min() > 0
     n_blocks = dict(zip(got.block_param, got.n_blocks))
-    assert n_blocks == {models.AUTOMATIC: spark.sparkContext.defaultParallelism, 2: 2}
+    assert n_blocks == {models.AUTOMATIC: als.LEAST_BLOCKS, 2: 2}
     assert got.mse.max() < 1.2 * got.mse.min()
 
 
@@ -281,3 +281,20 @@ def test_review_top_items_job_lists_unreviewed_items_for_every_reviewer(spark, t
         assert sorted(g["rank"]) == list(range(1, k + 1))
         ordered = g.sort_values("rank")
         assert ordered.score.is_monotonic_decreasing
+
+
+def test_similar_books_match_brute_force(spark, tiny, tmp_path):
+    got = models.similar_books_job(spark, tiny, out=str(tmp_path)).toPandas()
+    factors = {r.id: np.array(r.features, float) for r in spark.read.parquet(f"{tmp_path}/model/itemFactors").collect()}
+    isbns = dict(map(tuple, spark.read.parquet(f"{tmp_path}/item_dictionary").select("iid", "isbn").collect()))
+    unit = {i: v / np.linalg.norm(v) for i, v in factors.items() if v.any()}
+    assert set(got.isbn) == {isbns[i] for i in unit}
+    lists = {isbn: own.sort_values("rank") for isbn, own in got.groupby("isbn")}
+    for i in sorted(unit)[:150]:
+        best = sorted((-np.round(unit[i] @ v, 6), isbns[j]) for j, v in unit.items() if j != i)
+        own = lists[isbns[i]]
+        assert list(own["rank"]) == [1, 2, 3, 4, 5]
+        assert np.allclose(own.similarity, [-s for s, _ in best[:5]], atol=2e-6)
+        assert all(a > b - 2e-6 for a, b in zip(own.similarity, own.similarity[1:]))
+    both = got.merge(got, left_on=["isbn", "similar_isbn"], right_on=["similar_isbn", "isbn"])
+    assert len(both) and (both.similarity_x == both.similarity_y).all()
