@@ -1,10 +1,13 @@
 """Removal of multi-line passages that occur again across a corpus.
 
-From every line with a word a run of lines begins.  A rolling hash over the line
-hashes decides where it ends, within a least and a largest number of words, so
-the cuts depend on the content alone and fall on the same lines again wherever
-a passage stands.  Runs with equal digests are compared byte by byte with their
-first occurrence before their lines are removed.
+From every line with a word a run of lines begins, which ends as soon as it has
+two lines and enough words.  So the runs depend on the content alone and are the
+same again wherever a passage stands, however short it is.  Runs with equal
+digests are compared byte by byte with their first occurrence before their
+lines are removed.
+
+Most documents share no passage.  Two small bit maps of document hashes tell
+which ones may hold a first occurrence or a repeated one; only these are moved.
 """
 
 from __future__ import annotations
@@ -19,23 +22,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingkit.llm.batches import slices
+from ratingkit.llm.bit_sets import found, hash_set
 from ratingkit.llm.tables import stored
-from ratingkit.llm.words import hashes, windows
 from ratingkit.llm.workers import map_batches
 
 #: Shorter runs are too common to be passages.
 LEAST_WORDS = 20
-#: A run ends at the line that brings it to so many words, unless the rolling hash ends it before.
-MOST_WORDS = 40
 
 
 def line_chunks(text: bytes) -> dict[int, tuple[int, bytes]]:
     """For the first line of every run its last line and its text, without the last line end.
 
-    A run has two lines or more.  Past ``LEAST_WORDS`` it ends where the hash of
-    the last two lines is no less than that of the next two.  So a repeated
-    passage of ``MOST_WORDS`` in whole lines always holds a run that is the same
-    in all texts, whatever surrounds it.
+    A run has two lines or more.  A repeated passage of ``LEAST_WORDS`` in two or
+    more whole lines always holds a run, whatever surrounds it.
     """
     lines = text.split(b"\n")
     words = np.fromiter((len(line.split()) for line in lines), np.int64, len(lines))
@@ -44,12 +43,7 @@ def line_chunks(text: bytes) -> dict[int, tuple[int, bytes]]:
     if not len(starts):
         return {}
     places = np.append(0, np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)) + 1))
-    rolling = np.append(windows(hashes(lines), 2), np.uint64(0))
-    cuts = np.flatnonzero(rolling[:-1] >= rolling[1:]) + 1
-    least, most = (
-        np.maximum(np.searchsorted(before, before[starts] + size) - 1, starts + 1) for size in (LEAST_WORDS, MOST_WORDS)
-    )
-    ends = np.minimum(cuts[np.searchsorted(cuts, least)], most)
+    ends = np.maximum(np.searchsorted(before, before[starts] + LEAST_WORDS) - 1, starts + 1)
     return {
         start: (end, text[first:after])
         for start, end, first, after in zip(starts.tolist(), ends.tolist(), places[starts].tolist(), (places[ends + 1] - 1).tolist())
@@ -131,26 +125,28 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
     owners = firsts.groupBy(F.col("first.doc_id").alias("d"), F.col("first.version").alias("v")).agg(
         F.collect_list(F.struct(F.col("first.number").alias("number"), "high", "low")).alias("owned")
     )
-    # A text of one line holds no passage and need not be moved to look for one.
+    document = F.xxhash64("doc_id", "version")
     passages = (
-        texts.filter(F.contains("text", F.lit(b"\n"))).select("doc_id", "version", "text")
+        texts.filter(found(hash_set(firsts.select(F.xxhash64("first.doc_id", "first.version"))), document)).select("doc_id", "version", "text")
         .join(owners, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")))
         .select("text", "owned")
         .transform(map_batches, _first_texts, "high long, low long, passage binary")
         .dropDuplicates(["high", "low"])
     )
+    repeats = stored(chunks.join(firsts, ["high", "low"]).filter(place != F.col("first")).select("doc_id", "version", "number", "high", "low"), "line-chunk-repeats")
     again = (
-        chunks.join(firsts, ["high", "low"])
-        .filter(place != F.col("first"))
-        .join(passages, ["high", "low"])
+        repeats.join(passages, ["high", "low"])
         .groupBy(F.col("doc_id").alias("d"), F.col("version").alias("v"))
         .agg(F.collect_set(F.struct("number", "passage")).alias("again"))
     )
     schema = T.StructType([T.StructField("own", texts.schema["own"].dataType), T.StructField("text", T.BinaryType()), T.StructField("n_removed", T.IntegerType())])
+    moved = found(hash_set(repeats.select(document)), document)
     cleaned = (
-        texts.join(again, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")), "left")
+        texts.filter(moved)
+        .join(again, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")), "left")
         .select("own", "text", "again")
         .transform(map_batches, _without(schema), schema)
+        .union(texts.filter(~moved).select("own", "text", F.lit(0)))
     )
     columns = [F.col("text").cast("string").alias(c) if c.lower() == "text" else F.col("own")[c].alias(c) for c in documents.columns if c.lower() != "n_removed"]
     return cleaned.select(*columns, "n_removed")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -62,14 +63,35 @@ def test_repeated_passages_go_but_for_the_first(spark):
         assert all(line in got[k].text for line in own[k].split("\n")[:4])
 
 
-def test_chunks_are_runs_of_lines_within_their_word_limits():
+def test_chunks_end_with_two_lines_and_enough_words():
     assert all(line_chunks(text) == {} for text in (b"", b"\n", b"a", b"a\nb", b"a\n\nb\n", b"word " * 99))
-    lines = "\n".join(sentence(k, 1 + k % 9) + "\n" * (k % 4 == 0) for k in range(99)).encode().split(b"\n")
-    chunks = line_chunks(b"\n".join(lines))
-    for first, (last, chunk) in chunks.items():
-        assert last > first and chunk == b"\n".join(lines[first : last + 1])
-        assert len(chunk.split()) >= 20 and (len(b" ".join(lines[first:last]).split()) < 40 or last == first + 1)
-    assert len(chunks) > 90
+    lines = [b"word " * n for n in (3, 30, 0, 5, 5, 5, 5, 5, 1)]
+    assert {first: last for first, (last, _) in line_chunks(b"\n".join(lines)).items()} == {0: 1, 1: 2, 3: 6, 4: 7}
+
+
+def test_no_passage_of_twenty_words_is_left_twice(spark):
+    rng = random.Random(2)
+    shared = [sentence(k, rng.randint(1, 14)) for k in range(60)]
+    texts = {}
+    for doc in range(150):
+        start = rng.randrange(55)
+        lines = [sentence(1000 + 30 * doc + j, rng.randint(1, 25)) for j in range(6)]
+        texts[doc] = lines[:3] + shared[start : start + rng.randrange(12)] + lines[3:]
+    got = by_id(remove_repeated_chunks(frame(spark, [(doc, "\n".join(lines), None, None, None) for doc, lines in texts.items()])))
+
+    def passages(lines):
+        for i in range(len(lines)):
+            for j in range(i + 2, len(lines) + 1):
+                if len(" ".join(lines[i:j]).split()) >= 20:
+                    yield tuple(lines[i:j])
+                    break
+
+    seen = set()
+    for doc, lines in texts.items():
+        left = got[doc].text.split("\n")
+        assert not seen.intersection(passages(left))
+        assert set(lines) - set(left) <= set(shared)
+        seen.update(passages(lines))
 
 
 def test_a_short_passage_is_found_wherever_it_stands(spark):
