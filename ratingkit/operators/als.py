@@ -17,15 +17,19 @@ rating count, and needs an explicit block count, see :func:`block_count`.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.operators import keys, topk
 from ratingkit.storage import checkpoint_root
+from ratingkit.workers import map_batches
 
 DEFAULT_SEED = 42
 # Training is split into LEAST_BLOCKS blocks or more, but not into more than BLOCKS_PER_CORE for each core.
@@ -178,6 +182,40 @@ def similar_items(model: ALSModel, enc: Encoded, k: int) -> DataFrame:
         enc.item_key, "rank", f"similar_{enc.item_key}", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "score")).alias("similarity"))
 
 
+def _solve(rank: int, reg: float):
+    """Least-squares vectors from each user's summed products."""
+    upper = np.triu_indices(rank)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = np.stack([batch.column(k).to_numpy() for k in range(2, batch.num_columns)], axis=1)
+            n, products = batch.column("n").to_numpy(), np.empty((batch.num_rows, rank, rank))
+            products[:, upper[0], upper[1]] = products[:, upper[1], upper[0]] = sums[:, : len(upper[0])]
+            products += reg * n[:, None, None] * np.eye(rank)
+            vectors = np.linalg.solve(products, sums[:, len(upper[0]) :, None])[:, :, 0]
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, vectors.size + 1, rank, dtype=np.int32)), pa.array(vectors.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("q"), lists, batch.column("n")], ["q", "v", "n"])
+
+    return run
+
+
+def fold_in(model: ALSModel, ratings: DataFrame, reg: float) -> DataFrame:
+    """``(q, v, n)``: vectors for users whom the model does not know, from their ``n`` ratings ``(q, iid, rating)``.
+
+    With the items' factors ``f`` as they are, ``v`` minimizes
+    ``sum((rating - v.f)^2) + reg * n * v.v``.  Ratings of unknown items are left
+    out; users without another one get no row.  The products are summed by
+    Spark, so a user may have any number of ratings.
+    """
+    rank = model.rank
+    f = [F.col("features")[i].cast("double") for i in range(rank)]
+    products = [F.sum(f[i] * f[j]).alias(f"p{i}_{j}") for i in range(rank) for j in range(i, rank)]
+    weighted = [F.sum(f[i] * F.col("rating")).alias(f"r{i}") for i in range(rank)]
+    known = ratings.join(model.itemFactors.select(F.col("id").alias("iid"), "features"), "iid")
+    sums = known.groupBy(F.col("q").cast("long").alias("q")).agg(F.count(F.lit(1)).alias("n"), *products, *weighted)
+    return sums.transform(map_batches, _solve(rank, reg), "q long, v array<double>, n long")
+
+
 def save_dictionaries(enc: Encoded, path: str) -> str:
     """Write the dictionaries that decode a model's ids under ``path``."""
     enc.users.write.mode("overwrite").parquet(f"{path}/user_dictionary")
