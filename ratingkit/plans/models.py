@@ -11,6 +11,7 @@ same ``out`` stopped.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -183,6 +184,27 @@ def explicit_training_gain(spark: SparkSession, folder: str, train_share: float
         "training string, n_train long, n_scored long, mse double, gain_pct double")
 
 
+def model_gain_confidence(spark: SparkSession, folder: str, train_share: float = 0.7, seed: int = 42,
+                          out: str | None = None) -> DataFrame:
+    """The Books preset's held-out gain over two baselines, in percent of their error, with 95% intervals.
+
+    The baselines predict the mean training rating and the book's mean training
+    rating.  The intervals say how far the gain depends on which readers happen
+    to be in the test.  Writes the scored ratings with all three predictions.
+    """
+    base = out or storage.run_folder(spark, "model_gain_confidence")
+    rows = _valid_book_ratings(spark, folder).withColumn("split", prepare.pair_fold("user_id", "isbn", seed, train_share))
+    encoded = sinks.write_and_reload(als.encode(rows, "user_id", "isbn", extra=["split", "user_id", "isbn"]).triples, f"{base}/triples")
+    train, test = (encoded.where(F.col("split") == name) for name in ("train", "test"))
+    books = train.groupBy("iid").agg(F.avg("rating").alias("book"))
+    overall = train.agg(F.avg("rating")).first()[0]
+    scored = test.withColumn("model", F.lit(None).cast("double")) if overall is None \
+        else als.score(als.fit_preset(train, "books"), test, out="model")
+    scored = scored.where(F.col("model").isNotNull()).join(books, "iid").select(
+        "user_id", "isbn", "rating", "model", F.lit(overall).cast("double").alias("mean"), "book")
+    return metrics.gain_intervals(sinks.write_and_reload(scored, f"{base}/scored"), "user_id", "model", ["mean", "book"], seed)
+
+
 def _holdout(rows: DataFrame, user_key: str, item_key: str, preset: str) -> DataFrame:
     """Fit on the 'train' rows, score both splits, count unscorable rows."""
     spark = rows.sparkSession
@@ -311,6 +333,33 @@ def joke_onboarding_recommendations(spark: SparkSession, folder: str, k: int = 5
     return als.top_items_per_user(model, enc, k, exclude=onboarding, users=onboarding)
 
 
+# Penalties that the joke job chooses from.
+JOKE_REGS = (0.01, 0.1, 1.0, 10.0)
+
+
+def recommend_jokes(spark: SparkSession, files: str, k: int = 5, regs=JOKE_REGS, train_share: float = 0.7,
+                    seed: int = 42, out: str | None = None) -> DataFrame:
+    """``k`` new jokes for every user of the wide rating files that match ``files``.
+
+    Each penalty is tried on about 70% of the ratings and judged on the others;
+    the best one trains the model on all of them.  Jokes that nobody or the user
+    already rated are not listed.  Writes the long ratings, the held-out errors,
+    the model with its dictionaries and the list.
+    """
+    base = out or storage.run_folder(spark, "recommend_jokes")
+    ratings = sinks.write_and_reload(jokes.long_ratings_from_files(spark, files), f"{base}/long_ratings")
+    split = ratings.withColumn("split", prepare.pair_fold("user_id", "joke_id", seed, train_share))
+    enc = als.encode(split, "user_id", "joke_id", extra=["split"])
+    triples = sinks.write_and_reload(enc.triples, f"{base}/triples")
+    train, test = (triples.where(F.col("split") == name).drop("split") for name in ("train", "test"))
+    preset = als.PRESETS["wide"]
+    errors = tuning.rank_configs(tuning.grid_search(train, tuning.grid([preset.rank], regs, [preset.max_iter]), base, test=test))
+    best = sinks.write_and_reload(errors, f"{base}/held_out_errors").where("best").first()
+    model = als.fit_preset(triples, als.Preset(preset.rank, preset.max_iter, best.reg_param))
+    als.save(model, enc, base)
+    return sinks.write_and_reload(als.top_items_per_user(model, enc, k, exclude=triples), f"{base}/recommendations")
+
+
 # ---------------------------------------------------------------- classifier
 
 
@@ -339,3 +388,41 @@ def rating_classifier_job(spark: SparkSession, folder: str, seed: int = 42,
                             F.lit(counts.n_test).cast("long").alias("n_test"),
                             "accuracy", "misclassified_mse")
     return sinks.write_and_reload(result, f"{base}/metrics")
+
+
+def rating_features_job(spark: SparkSession, folder: str, seed: int = 42, train_share: float = 0.7,
+                        out: str | None = None) -> DataFrame:
+    """Whether what is known of reader and book predicts a rating better than their bare ids do.
+
+    Compares three ways on one split by pair: always the commonest rating
+    (``none``), the classifier of :func:`rating_classifier_job` (``ids``), and one
+    that knows the other ratings of the reader, the book, its author, publisher
+    and year and of the reader's country, and the reader's age (``profile``).
+    Writes the feature table, both classifiers and the metric rows.
+    """
+    base = out or storage.run_folder(spark, "rating_features_job")
+    ratings = _valid_book_ratings(spark, folder)
+    rows = keys.encode_ids(ratings, keys.build_dictionary(ratings, "isbn", "item_id"), "isbn", "item_id") \
+        .withColumn("fold", prepare.pair_fold("user_id", "isbn", seed, train_share))
+    readers = catalogue.reader_profiles(tables.readers(spark, folder)).select("user_id", "country", "age")
+    titles = catalogue.distinct_books(tables.books(spark, folder), ["isbn", "author", "publisher", "year"])
+    known = sinks.write_and_reload(rows.join(readers, "user_id", "left").join(titles, "isbn", "left"), f"{base}/known")
+    table, names = classify.cross_fitted(
+        known, ["user_id", "isbn", "country", "author", "publisher", "year"], ["user_id", "isbn"], seed)
+    table = table.withColumns({"age_known": F.col("age").isNotNull().cast("int"), "age": F.coalesce("age", F.lit(0))})
+    table = sinks.write_and_reload(table, f"{base}/features")
+    counts = table.agg(F.count_if(F.col("fold") == "train").alias("n_train"), F.count_if(F.col("fold") == "test").alias("n_test"))
+    train, test = (table.where(F.col("fold") == name) for name in ("train", "test"))
+    commonest = train.groupBy("rating").count().orderBy(F.desc("count"), "rating").first()
+    guess = F.lit(commonest.rating if commonest else None).cast("double")
+    predicted = {"none": test.select(F.col("rating").cast("double").alias("label"), guess.alias("prediction"))}
+    for name, columns in (("ids", ["user_id", "item_id"]), ("profile", [*names, "age", "age_known"])):
+        if commonest is None:
+            predicted[name] = predicted["none"]
+            continue
+        model = classify.fit_rating_classifier(classify.labeled_features(train, "rating", columns), fit_intercept=name == "profile")
+        model.write().overwrite().save(f"{base}/{name}")
+        predicted[name] = classify.classify_ratings(model, classify.labeled_features(test, "rating", columns))
+    quality = [classify.accuracy_metrics(rows).select(F.lit(name).alias("features"), "*") for name, rows in predicted.items()]
+    result = reduce(DataFrame.unionByName, quality).join(counts)
+    return sinks.write_and_reload(result.select("features", "n_train", "n_test", "accuracy", "misclassified_mse"), f"{base}/metrics")

@@ -298,3 +298,56 @@ def test_similar_books_match_brute_force(spark, tiny, tmp_path):
         assert all(a > b - 2e-6 for a, b in zip(own.similarity, own.similarity[1:]))
     both = got.merge(got, left_on=["isbn", "similar_isbn"], right_on=["similar_isbn", "isbn"])
     assert len(both) and (both.similarity_x == both.similarity_y).all()
+
+
+def test_gain_intervals_agree_with_plain_resampling(spark, tiny, tmp_path):
+    got = {r.baseline: r for r in models.model_gain_confidence(spark, tiny, out=str(tmp_path)).collect()}
+    rows = spark.read.parquet(f"{tmp_path}/scored").toPandas()
+    rng = np.random.default_rng(0)
+    errors = rows.assign(**{c: (rows.rating - rows[c]) ** 2 for c in ("model", "mean", "book")}).groupby("user_id")[["model", "mean", "book"]].sum().to_numpy()
+    draws = np.array([errors[rng.integers(0, len(errors), len(errors))].sum(axis=0) for _ in range(4000)])
+    for k, name in enumerate(("mean", "book"), 1):
+        low, high = np.quantile((draws[:, k] - draws[:, 0]) / draws[:, k] * 100, [0.025, 0.975])
+        row, slack = got[name], (high - low) / 10
+        assert row.n_scored == len(rows) and np.isclose(row.gain_pct, (errors[:, k].sum() - errors[:, 0].sum()) / errors[:, k].sum() * 100)
+        assert abs(row.low_pct - low) < slack and abs(row.high_pct - high) < slack
+
+
+def test_what_is_known_beats_bare_ids(spark, small):
+    got = {r.features: r for r in models.rating_features_job(spark, small).collect()}
+    assert set(got) == {"none", "ids", "profile"} and len({(r.n_train, r.n_test) for r in got.values()}) == 1
+    assert got["profile"].accuracy >= max(got["ids"].accuracy, got["none"].accuracy)
+
+
+def test_a_rating_never_enters_its_own_features(spark):
+    # Made-up ratings, one of them repeated; the second table differs in that pair alone.
+    rows = [(n % 7, f"b{n % 5}", float(n % 11), "train" if n % 3 else "test") for n in range(80)]
+    own = (1, "b1", 9.0, "train")
+    features = []
+    for rating in (9.0, 2.0):
+        data = [*rows, own, (1, "b1", rating, "train")]
+        data = [(u, b, rating if (u, b) == (1, "b1") else r, f) for u, b, r, f in data]
+        table, names = classify.cross_fitted(spark.createDataFrame(data, "u int, b string, rating double, fold string"), ["u", "b"], ["u", "b"])
+        features.append({tuple(r) for r in table.where("u = 1 and b = 'b1' and fold = 'train'").select(*names).collect()})
+        assert not table.where("isnull(u_mean) or isnan(b_mean)").count()
+    assert features[0] == features[1] and len(features[0]) == 1
+
+
+def test_jokes_are_recommended_from_wide_files(spark, tmp_path):
+    # Made-up lines: two kinds of users who like opposite jokes.
+    rng = np.random.default_rng(3)
+    wide = np.full((120, 100), 99.0)
+    for user in range(120):
+        rated = rng.choice(20, 14, replace=False)
+        wide[user, rated] = np.where((rated + user) % 2, 8, -8) + rng.normal(size=14).round(2)
+    wide[5] = 99
+    for part in range(3):
+        lines = [",".join([str(int((row != 99).sum())), *map(str, row)]) for row in wide[part * 40 : part * 40 + 40]]
+        (tmp_path / f"f{part}.csv").write_text("\n".join(lines) + "\n")
+    got = models.recommend_jokes(spark, f"{tmp_path}/*.csv", out=f"{tmp_path}/out").toPandas()
+    assert set(got.user_id) == set(range(1, 121)) - {6}
+    assert all(wide[u - 1, j - 1] == 99 for u, j in zip(got.user_id, got.joke_id))
+    first = got[got["rank"] == 1]
+    assert np.mean([(j - 1 + u - 1) % 2 for u, j in zip(first.user_id, first.joke_id)]) > 0.9
+    errors = spark.read.parquet(f"{tmp_path}/out/held_out_errors").toPandas()
+    assert len(errors) == 4 and errors[errors.best].mse.item() == errors.mse.min()
