@@ -3,6 +3,8 @@
 Every stage takes the session, the documents that the stage before kept and
 the folder of the tables.  All but the last return the columns of documents;
 the last adds the token ids.
+
+Any column may be null.  An empty table passes all stages and stays empty.
 """
 
 from __future__ import annotations
@@ -20,29 +22,42 @@ from ratingkit.llm.tables import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep.
+
+    Null, empty and very short texts go; rows that repeat a document are judged alike.
+    """
     return quality_rules(docs, trusted_documents(spark, sf_dir)).filter("kept").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that occur earlier; a document of which nothing is left goes."""
+    """Documents without passages that occur earlier; a document of which nothing is left goes.
+
+    Null and empty texts pass, and rows that repeat a document whole stay alike.
+    """
     cleaned = remove_repeated_chunks(docs).filter(r"n_removed = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
     return cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near copies."""
+    """One document of every group of near copies, the one with the smallest id.
+
+    Documents without words are like no other and pass, as do those without an
+    id.  Rows with one ``doc_id`` stay or go together.
+    """
     copies = near_duplicates(docs).filter("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, those of small sources up to one and a half times."""
+    """All documents, those of small sources up to one and a half times.
+
+    Documents without a source count as one source; repeated rows count each time.
+    """
     return mix_sources(docs, repetition=1.5).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their token ids."""
+    """The documents with their token ids in ``ids``; null and empty texts have none."""
     return encode_texts(docs, byte_vocabulary())
 
 
