@@ -58,10 +58,14 @@ def bpe_model(tokens: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
+#: Pre-tokens that a worker keeps between tasks, also while other steps use the executor's memory.
+REMEMBERED = 250_000
+
+
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> PretokenEncoder:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    return PretokenEncoder(lambda piece: [found - 1 for found in processor.encode(_characters(piece.encode()))])
+    return PretokenEncoder(lambda piece: [found - 1 for found in processor.encode(_characters(piece.encode()))], REMEMBERED)
 
 
 def encode_texts(documents: DataFrame, tokens: list[bytes], column: str = "ids") -> DataFrame:

@@ -42,12 +42,12 @@ class _Known(dict):
 class PretokenEncoder:
     """Token ids of texts, given a function that encodes one pre-token."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
-        self._known = _Known(encode)
+    def __init__(self, encode: Callable[[str], list[int]], remembered: int = REMEMBERED):
+        self._known, self._remembered = _Known(encode), remembered
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the number of ids of each text."""
-        if len(self._known) > REMEMBERED:
+        if len(self._known) > self._remembered:
             self._known.clear()
         ids = self._known.__getitem__
         found = [b"".join(map(ids, (_split_ascii if text.isascii() else _split)(text))) for text in texts]
