@@ -4,10 +4,10 @@ The log is read as a stream of Parquet files (``review_stream``); each job
 keeps its progress in a checkpoint folder, so stopping and restarting it with
 the same ``out`` folder resumes without losing or repeating a micro-batch.
 
-Outputs are written per micro-batch into ``<table>/batch_id=<n>`` with
-overwrite, so a batch replayed after a failure replaces its own files instead
-of adding to them.  A keyed table is read back as the newest version of each
-key (:func:`latest`).
+Tables that only grow are written per micro-batch into ``<table>/batch_id=<n>``
+with overwrite, so a batch replayed after a failure replaces its own files
+instead of adding to them.  Tables with one row per key are merged by
+``ratingkit.sources.keyed``: readers see each key once, as of the last batch.
 
 State:
 
@@ -35,21 +35,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import schemas, storage
-from ratingkit.sources import sinks
+from ratingkit.sources import keyed, sinks
 from ratingkit.functions.ratings import utc_day, utc_month
 
 ROW_COLUMNS = ["user_key", "item_key", "rating", "ts"]
 BATCH = "batch_id"
+#: A micro-batch takes files up to this size, so that a long backlog is worked off in steps.
+BYTES_PER_TRIGGER = 256 << 30
+
+ITEM_REVIEWS = "item_key string, n_reviews long, sum_rating double"
+ITEM_REVIEWERS = "item_key string, n_reviewers long"
+DAYS = "day date, n_reviews long, n_rated long, mean_rating double"
+LATEST = "user_key string, item_key string, rating double, ts long, n_reviews long, first_ts long"
 
 
 def review_stream(spark: SparkSession, source: str, glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The review log as a stream: Parquet files arriving in ``source``."""
+    """The review log as a stream: Parquet files arriving in ``source``.
+
+    A micro-batch takes ``max_files_per_trigger`` files, or ``BYTES_PER_TRIGGER`` if that is not given.
+    """
     reader = spark.readStream.schema(schemas.REVIEW_LOG)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     return reader.parquet(source)
 
 
@@ -71,22 +83,17 @@ def write_batch(df: DataFrame, root: str, batch_id: int,
     writer.parquet(f"{root}/{BATCH}={batch_id}")
 
 
-def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """All batches written under ``root`` (optionally only those before ``before``)."""
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All batches written under ``root``."""
     try:
-        df = spark.read.parquet(root)
+        return spark.read.parquet(root)
     except AnalysisException:
         return spark.createDataFrame([], f"{schema}, {BATCH} int")
-    if before is not None:
-        df = df.where(F.col(BATCH) < before)
-    return df
 
 
-def latest(df: DataFrame, key: list[str]) -> DataFrame:
-    """Newest version of each key: the row of the greatest batch id."""
-    cols = [c for c in df.columns if c not in key and c != BATCH]
-    picked = F.max_by(F.struct(*cols), F.col(BATCH)).alias("__v")
-    return df.groupBy(*key).agg(picked).select(*key, "__v.*")
+def _merge_into(root: str, key: list[str], buckets: int = keyed.BUCKETS):
+    """A sink that merges each micro-batch into a keyed table."""
+    return lambda batch, batch_id: keyed.merge(batch, root, key, batch_id, buckets)
 
 
 def _run(stream_writer, checkpoint: str, processing_time: str | None = None):
@@ -152,28 +159,28 @@ def item_counts(make_stream, out: str, processing_time: str | None = None):
 
     Two streaming aggregations over the same source, each with its own
     checkpoint: distinct rows summed per item, and distinct (item, reviewer)
-    pairs counted per item.  Every micro-batch writes only the items it
-    changed; nothing re-reads earlier output.
+    pairs counted per item.  Every micro-batch merges the items it
+    changed into the two tables.
     """
     rated = make_stream().where(F.col("rating").isNotNull())
     reviews = rated.dropDuplicates(ROW_COLUMNS).groupBy("item_key").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.sum("rating").alias("sum_rating"))
     first = _run(reviews.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, f"{out}/item_reviews", batch_id)),
+        _merge_into(f"{out}/item_reviews", ["item_key"])),
         f"{out}/_checkpoint_reviews", processing_time)
     rated = make_stream().where(F.col("rating").isNotNull())
     reviewers = rated.dropDuplicates(["item_key", "user_key"]).groupBy("item_key").agg(
         F.count(F.lit(1)).alias("n_reviewers"))
     second = _run(reviewers.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, f"{out}/item_reviewers", batch_id)),
+        _merge_into(f"{out}/item_reviewers", ["item_key"])),
         f"{out}/_checkpoint_reviewers", processing_time)
     return [first, second]
 
 
 def item_table(spark: SparkSession, out: str) -> DataFrame:
     """The per-item table: newest state of each item from both aggregations."""
-    reviews = latest(spark.read.parquet(f"{out}/item_reviews"), ["item_key"])
-    reviewers = latest(spark.read.parquet(f"{out}/item_reviewers"), ["item_key"])
+    reviews = keyed.read(spark, f"{out}/item_reviews", ITEM_REVIEWS)
+    reviewers = keyed.read(spark, f"{out}/item_reviewers", ITEM_REVIEWERS)
     return reviews.join(reviewers, "item_key").select(
         "item_key", F.col("n_reviews").cast("long").alias("n_reviews"),
         F.col("n_reviewers").cast("long").alias("n_reviewers"),
@@ -200,11 +207,7 @@ def daily_counts(stream: DataFrame, out: str, processing_time: str | None = None
     days = stream.groupBy(utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_reviews"), F.count("rating").alias("n_rated"),
         F.avg("rating").alias("mean_rating"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/days", batch_id)
-
-    return _run(days.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoint",
+    return _run(days.writeStream.outputMode("update").foreachBatch(_merge_into(f"{out}/days", ["day"], buckets=1)), f"{out}/_checkpoint",
                 processing_time)
 
 
@@ -212,8 +215,7 @@ def review_stream_daily_counts(spark: SparkSession, folder: str, out: str | None
     """Daily review counts by event time, with late rows added to their own day."""
     base = out or storage.run_folder(spark, "review_stream_daily_counts")
     daily_counts(table_stream(spark, folder), base)
-    return latest(spark.read.parquet(f"{base}/days"), ["day"]).select(
-        "day", "n_reviews", "n_rated", "mean_rating")
+    return keyed.read(spark, f"{base}/days", DAYS)
 
 
 REVIEW_STREAM_DAILY_COUNTS_SQL = """
@@ -248,9 +250,7 @@ def review_stream_watermark_counts(spark: SparkSession, folder: str, out: str |
     the available data are not emitted yet."""
     base = out or storage.run_folder(spark, "review_stream_watermark_counts")
     watermark_counts(table_stream(spark, folder), base, lateness)
-    return read_batches(spark, f"{base}/days",
-                        "day date, n_reviews bigint, n_rated bigint, mean_rating double") \
-        .select("day", "n_reviews", "n_rated", "mean_rating")
+    return read_batches(spark, f"{base}/days", DAYS).select("day", "n_reviews", "n_rated", "mean_rating")
 
 
 # ---------------------------------------------------------------- upsert
@@ -261,7 +261,7 @@ def latest_upsert(stream: DataFrame, out: str, processing_time: str | None = Non
 
     The merge runs in Spark's state store: each key keeps its current row
     (greatest ts, then greatest rating), its row count and its first ts, and
-    every micro-batch writes the merged rows of the keys it touched.  A late
+    every micro-batch merges the rows of the keys it touched into the table.  A late
     row never replaces a newer one, so the table does not depend on batch
     boundaries or arrival order.
     """
@@ -271,7 +271,7 @@ def latest_upsert(stream: DataFrame, out: str, processing_time: str | None = Non
         F.count(F.lit(1)).alias("n_reviews"), F.min("ts").alias("first_ts"))
     rows = merged.select(*key, "cur.rating", "cur.ts", "n_reviews", "first_ts")
     return _run(rows.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, f"{out}/table", batch_id)),
+        _merge_into(f"{out}/table", key)),
         f"{out}/_checkpoint", processing_time)
 
 
@@ -279,8 +279,7 @@ def review_latest_upsert(spark: SparkSession, folder: str, out: str | None = Non
     """Current rating of every reviewer-item pair, merged batch by batch."""
     base = out or storage.run_folder(spark, "review_latest_upsert")
     latest_upsert(table_stream(spark, folder), base)
-    return latest(spark.read.parquet(f"{base}/table"), ["user_key", "item_key"]).select(
-        "user_key", "item_key", "rating", "ts", "n_reviews", "first_ts")
+    return keyed.read(spark, f"{base}/table", LATEST)
 
 
 REVIEW_LATEST_UPSERT_SQL = """

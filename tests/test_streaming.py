@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from ratingkit.sources import keyed
 from ratingkit.streaming import reviews as stream_jobs
 from tests.oracle import assert_matches_sql
 
@@ -70,15 +71,13 @@ def test_item_counts_survive_restart(spark, odd):
 
 def test_daily_counts_survive_restart(spark, odd):
     out = _run_with_restart(spark, odd, stream_jobs.daily_counts)
-    days = stream_jobs.latest(spark.read.parquet(f"{out}/days"), ["day"]).select(
-        "day", "n_reviews", "n_rated", "mean_rating")
+    days = keyed.read(spark, f"{out}/days", stream_jobs.DAYS)
     assert_matches_sql(days, odd, DAILY_SQL, rel=1e-9)
 
 
 def test_latest_upsert_survives_restart(spark, odd):
     out = _run_with_restart(spark, odd, stream_jobs.latest_upsert)
-    table = stream_jobs.latest(spark.read.parquet(f"{out}/table"), ["user_key", "item_key"]) \
-        .select("user_key", "item_key", "rating", "ts", "n_reviews", "first_ts")
+    table = keyed.read(spark, f"{out}/table", stream_jobs.LATEST)
     assert_matches_sql(table, odd, UPSERT_SQL)
 
 
@@ -142,8 +141,7 @@ def test_daily_counts_as_a_running_stream(spark, odd):
         query.processAllAvailable()
     finally:
         query.stop()
-    days = stream_jobs.latest(spark.read.parquet(f"{out}/days"), ["day"]).select(
-        "day", "n_reviews", "n_rated", "mean_rating")
+    days = keyed.read(spark, f"{out}/days", stream_jobs.DAYS)
     assert_matches_sql(days, odd, DAILY_SQL, rel=1e-9)
 
 
