@@ -34,8 +34,10 @@ LEAST_COUNT = 30
 SUBSUMED = 80
 SCALE = 2_000_000
 
-#: A stripe is dealt to so many tasks by its next words, and that of single words, which holds all of them, to more.
-PARTS, WORD_PARTS = 16, 1024
+#: A stripe is dealt to so many buckets by its next words, and that of single words, which holds all of them, to every one.
+PARTS = 16
+#: Buckets for each shuffle partition.
+BUCKETS = 8
 #: Words that a task counts before it passes stripes on.
 HELD = 4_000_000
 
@@ -49,11 +51,8 @@ MERGED = 64
 _BREAK = b"\xff"
 _CHARACTERS = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
-
-_STRIPE_TYPES = pa.schema(
-    [("size", pa.int32()), ("lang", pa.string()), ("prefix", pa.string()), ("part", pa.int32()), ("next", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))]
-)
-_STRIPE = _STRIPE_TYPES.names
+#: All stripes of a bucket in one row: a line for each stripe, with spaces between its entries.  No word has either.
+_STRIPES = pa.schema([("bucket", pa.int32()), ("lang", pa.string()), ("prefix", pa.string()), ("next", pa.string()), ("counts", pa.string())])
 
 
 class _Vocabulary(dict):
@@ -126,7 +125,12 @@ def _frequent_places(least: int):
     return run
 
 
-def _stripes(own: np.ndarray, numbers: np.ndarray, words: list[bytes], languages: list[str], size: int, frequent: np.ndarray) -> pa.RecordBatch:
+def _joined(texts: pa.Array, heads: np.ndarray, separator: str) -> pa.Array:
+    """One text for each run of ``texts``; runs start at ``heads``."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(heads, len(texts)), pa.int32()), texts), separator)
+
+
+def _stripes(own: np.ndarray, numbers: np.ndarray, words: list[bytes], languages: list[str], size: int, frequent: np.ndarray, buckets: int) -> pa.RecordBatch:
     """The stripes of all phrases of ``size`` words that may be frequent; ``numbers`` are places in ``words``, ``own`` their hashes."""
     starts, places = _phrase_places(own, numbers, size)
     bit = (places // np.uint64(MERGED)).astype(np.int64)
@@ -135,40 +139,40 @@ def _stripes(own: np.ndarray, numbers: np.ndarray, words: list[bytes], languages
     for j in range(size - 1):
         prefix = np.unique(prefix * len(words) + numbers[starts + j], return_inverse=True)[1]
     _, first, counts = np.unique(prefix * len(words) + numbers[starts + size - 1], return_index=True, return_counts=True)
-    parts = PARTS if size > 1 else WORD_PARTS
-    part = (own % np.uint64(parts)).astype(np.int64)[numbers[starts[first] + size - 1]]
-    stripe = prefix[first] * parts + part
-    order = np.argsort(stripe, kind="stable")
-    stripe, at, counts = stripe[order], starts[first[order]], counts[order]
-    heads = np.flatnonzero(np.diff(stripe, prepend=-1))
-    ends = pa.array(np.append(heads, len(stripe)), pa.int32())
+    prefix, at = prefix[first], starts[first]
+    last = own[numbers[at + size - 1]]
+    bucket = (windows(own[numbers], size - 1)[at] + last % np.uint64(PARTS) if size > 1 else last) % np.uint64(buckets)
+    names, language = np.unique(languages, return_inverse=True)
+    row = language[numbers[at]] * buckets + bucket.astype(np.int64)
+    order = np.argsort(row, kind="stable")
+    row, prefix, at, counts = row[order], prefix[order], at[order], counts[order]
+    new_row = np.diff(row, prepend=-1) != 0
+    heads = np.flatnonzero(new_row | (np.diff(prefix, prepend=-1) != 0))
+    rows, row = np.flatnonzero(new_row[heads]), row[new_row]
     texts = pa.array(words, pa.binary()).cast(pa.string(), safe=False)
     leading = [texts.take(pa.array(numbers[at[heads] + j])) for j in range(size - 1)]
+    columns = [
+        pc.binary_join_element_wise(*leading, " ") if leading else pa.array([""] * len(heads), pa.string()),
+        _joined(texts.take(pa.array(numbers[at + size - 1])), heads, " "),
+        _joined(pa.array(counts).cast(pa.string()), heads, " "),
+    ]
     return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.full(len(heads), size), pa.int32()),
-            pa.array(languages, pa.string()).take(pa.array(numbers[at[heads]])),
-            pc.binary_join_element_wise(*leading, " ") if leading else pa.array([""] * len(heads), pa.string()),
-            pa.array(stripe[heads] % parts, pa.int32()),
-            pa.ListArray.from_arrays(ends, texts.take(pa.array(numbers[at + size - 1]))),
-            pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64())),
-        ],
-        _STRIPE,
+        [pa.array(row % buckets, pa.int32()), pa.array(names[row // buckets], pa.string()), *(_joined(c, rows, "\n") for c in columns)], schema=_STRIPES
     )
 
 
-def _all_stripes(frequent: np.ndarray, longest: int):
+def _all_stripes(frequent: np.ndarray, longest: int, buckets: int):
     def run(numbers: np.ndarray, words: list[bytes], languages: list[str]) -> Iterator[pa.RecordBatch]:
         own = _word_hashes(words, languages)
         for size in range(1, longest + 1):
-            yield _stripes(own, numbers, words, languages, size, frequent)
+            yield _stripes(own, numbers, words, languages, size, frequent, buckets)
         # All words of a language, as a phrase of no words.
         totals = Counter()
         for language, n in zip(languages, np.bincount(numbers, minlength=len(words)).tolist()):
             totals[language] += n
         del totals[""]
-        rows = [(0, language, "", 0, [""], [n]) for language, n in totals.items()]
-        yield pa.RecordBatch.from_pylist([dict(zip(_STRIPE, row)) for row in rows], schema=_STRIPE_TYPES)
+        rows = [(0, language, "", "", str(n)) for language, n in totals.items()]
+        yield pa.RecordBatch.from_pylist([dict(zip(_STRIPES.names, row)) for row in rows], schema=_STRIPES)
 
     return run
 
@@ -218,16 +222,19 @@ def phrase_counts(documents: DataFrame, longest: int = LONGEST, least: int = LEA
     its occurrences, overlaps included, and is ``least`` or more.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    count = _numbered(_all_stripes(_likely_frequent(texts, longest, least), longest))
-    stripes = texts.transform(map_batches, count, "size int, lang string, prefix string, part int, next array<string>, counts array<long>")
+    buckets = BUCKETS * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = _numbered(_all_stripes(_likely_frequent(texts, longest, least), longest, buckets))
+    stripes = texts.transform(map_batches, count, "bucket int, lang string, prefix string, next string, counts string")
     phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     merged = (
-        # Dealt by stripe: merging the entries needs no second shuffle.
-        stripes.repartition("size", "lang", "prefix", "part")
-        .select("size", "lang", "prefix", "part", F.inline(F.arrays_zip("next", "counts")))
-        .groupBy("size", "lang", "prefix", "part", "next").agg(F.sum("counts").alias("f"))
-        .filter((F.col("size") == 0) | (F.col("f") >= least))
-        .select("lang", "prefix", "next", phrase.alias("phrase"), "size", "f")
+        # Dealt by bucket: merging the entries needs no second shuffle.
+        stripes.repartition("bucket")
+        .select("bucket", "lang", F.inline(F.arrays_zip(*(F.split(c, "\n") for c in ("prefix", "next", "counts")))).alias("prefix", "next", "counts"))
+        .select("bucket", "lang", "prefix", F.inline(F.arrays_zip(F.split("next", " "), F.split("counts", " "))).alias("next", "count"))
+        .groupBy("bucket", "lang", "prefix", "next").agg(F.sum(F.col("count").cast("long")).alias("f"))
+        .filter((F.col("f") >= least) | ((F.col("prefix") == "") & (F.col("next") == "")))
+        .select("lang", "prefix", "next", phrase.alias("phrase"), "f").withColumn("size", size)
     )
     merged = stored(merged, "phrase-stripes")
     return merged.filter("size = 0").select("lang", F.col("f").alias("n")), merged.filter("size > 0")

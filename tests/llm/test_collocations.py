@@ -59,3 +59,10 @@ def test_stripes_passed_on_in_parts_add_up(spark, monkeypatch):
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert collocations.collocations(empty).collect() == []
+
+
+def test_many_words_of_two_languages_stay_apart(spark):
+    # Of 800 words in all, many from both languages share a bucket.
+    rows = [(lang, "".join(f"{lang}{i} x{i % 50}, " for i in range(400))) for lang in ("en", "de")] * 30
+    documents = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    assert sorted(map(tuple, collocations.collocations(documents).collect())) == expected(rows, 2000)
