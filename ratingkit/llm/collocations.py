@@ -36,8 +36,6 @@ SCALE = 2_000_000
 
 #: A stripe is dealt to so many buckets by its next words, and that of single words, which holds all of them, to every one.
 PARTS = 16
-#: Buckets for each shuffle partition.
-BUCKETS = 8
 #: Words that a task counts before it passes stripes on.
 HELD = 4_000_000
 
@@ -51,7 +49,7 @@ MERGED = 64
 _BREAK = b"\xff"
 _CHARACTERS = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
-#: All stripes of a bucket in one row: a line for each stripe, with spaces between its entries.  No word has either.
+#: A language's stripes of one bucket in one row: a line for each stripe, with spaces between its entries.  No word has either.
 _STRIPES = pa.schema([("bucket", pa.int32()), ("lang", pa.string()), ("prefix", pa.string()), ("next", pa.string()), ("counts", pa.string())])
 
 
@@ -161,18 +159,26 @@ def _stripes(own: np.ndarray, numbers: np.ndarray, words: list[bytes], languages
     )
 
 
+def _by_bucket(stripes: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row for each bucket and language, with all lines of its rows."""
+    rows = pa.Table.from_batches(stripes).sort_by([("bucket", "ascending"), ("lang", "ascending")]).combine_chunks().to_batches()[0]
+    language = rows["lang"].dictionary_encode().indices.to_numpy()
+    heads = np.flatnonzero((np.diff(rows["bucket"].to_numpy(), prepend=-1) != 0) | (np.diff(language, prepend=-1) != 0))
+    lines = [_joined(rows[c], heads, "\n") for c in ("prefix", "next", "counts")]
+    return pa.RecordBatch.from_arrays([rows["bucket"].take(pa.array(heads)), rows["lang"].take(pa.array(heads)), *lines], schema=_STRIPES)
+
+
 def _all_stripes(frequent: np.ndarray, longest: int, buckets: int):
     def run(numbers: np.ndarray, words: list[bytes], languages: list[str]) -> Iterator[pa.RecordBatch]:
         own = _word_hashes(words, languages)
-        for size in range(1, longest + 1):
-            yield _stripes(own, numbers, words, languages, size, frequent, buckets)
+        stripes = [_stripes(own, numbers, words, languages, size, frequent, buckets) for size in range(1, longest + 1)]
         # All words of a language, as a phrase of no words.
         totals = Counter()
         for language, n in zip(languages, np.bincount(numbers, minlength=len(words)).tolist()):
             totals[language] += n
         del totals[""]
         rows = [(0, language, "", "", str(n)) for language, n in totals.items()]
-        yield pa.RecordBatch.from_pylist([dict(zip(_STRIPES.names, row)) for row in rows], schema=_STRIPES)
+        yield _by_bucket([*stripes, pa.RecordBatch.from_pylist([dict(zip(_STRIPES.names, row)) for row in rows], schema=_STRIPES)])
 
     return run
 
@@ -222,14 +228,14 @@ def phrase_counts(documents: DataFrame, longest: int = LONGEST, least: int = LEA
     its occurrences, overlaps included, and is ``least`` or more.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    buckets = BUCKETS * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = _numbered(_all_stripes(_likely_frequent(texts, longest, least), longest, buckets))
     stripes = texts.transform(map_batches, count, "bucket int, lang string, prefix string, next string, counts string")
     phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
     size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     merged = (
         # Dealt by bucket: merging the entries needs no second shuffle.
-        stripes.repartition("bucket")
+        stripes.repartitionById(buckets, "bucket")
         .select("bucket", "lang", F.inline(F.arrays_zip(*(F.split(c, "\n") for c in ("prefix", "next", "counts")))).alias("prefix", "next", "counts"))
         .select("bucket", "lang", "prefix", F.inline(F.arrays_zip(F.split("next", " "), F.split("counts", " "))).alias("next", "count"))
         .groupBy("bucket", "lang", "prefix", "next").agg(F.sum(F.col("count").cast("long")).alias("f"))
