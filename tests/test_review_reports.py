@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratingkit.plans import reviews
+from ratingkit.sources import tables
 from tests.oracle import assert_matches_sql, run_sql
 
 CASES = [
@@ -27,6 +29,16 @@ def test_report_matches_sql(spark, request, which, job, sql):
     assert_matches_sql(job(spark, folder), folder, sql)
 
 
+@pytest.mark.parametrize("job", [reviews.reviewer_stats])
+def test_each_review_moves_once(spark, tiny, capsys, monkeypatch, job):
+    monkeypatch.setattr(reviews, "ROWS_PER_TASK", 50)
+    job(spark, tiny).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Expand" not in plan
+    n_tasks = int(re.search(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)[1])
+    assert n_tasks == tables.review_log(spark, tiny).count() // 50
+
+
 @pytest.mark.parametrize("which", ["tiny", "odd"])
 def test_review_key_dictionary_is_dense_per_kind(spark, request, which):
     folder = request.getfixturevalue(which)
