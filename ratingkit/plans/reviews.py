@@ -147,11 +147,11 @@ def _with_firsts(rows: DataFrame, group: str, values: list[str]) -> DataFrame:
 
 def review_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily review volume, distinct reviewers and items, and mean stars."""
-    log = tables.review_log(spark, folder)
-    return log.groupBy(utc_day("ts").alias("day")).agg(
+    log = tables.review_log(spark, folder).select(utc_day("ts").alias("day"), "user_key", "item_key", "rating")
+    return _with_firsts(log, "day", ["user_key", "item_key"]).groupBy("day").agg(
         F.count(F.lit(1)).alias("n_reviews"),
-        F.countDistinct("user_key").alias("n_reviewers"),
-        F.countDistinct("item_key").alias("n_items"),
+        F.count_if("first_user_key").alias("n_reviewers"),
+        F.count_if("first_item_key").alias("n_items"),
         F.avg("rating").alias("mean_rating"),
     )
 

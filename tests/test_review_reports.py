@@ -29,7 +29,7 @@ def test_report_matches_sql(spark, request, which, job, sql):
     assert_matches_sql(job(spark, folder), folder, sql)
 
 
-@pytest.mark.parametrize("job", [reviews.reviewer_stats])
+@pytest.mark.parametrize("job", [reviews.reviewer_stats, reviews.review_daily_counts])
 def test_each_review_moves_once(spark, tiny, capsys, monkeypatch, job):
     monkeypatch.setattr(reviews, "ROWS_PER_TASK", 50)
     job(spark, tiny).explain()
