@@ -117,6 +117,13 @@ def test_grid_search_refits_when_the_ratings_changed(spark, tiny):
     assert abs(again.mse - fresh.mse) < 1e-6
 
 
+def test_few_items_train_in_few_blocks():
+    assert als.item_block_count(48_000_000, 100, blocks=48) == 4
+    assert als.item_block_count(480_000_000, 100, blocks=48) == 10  # no block grows without end
+    assert als.item_block_count(48_000_000, 2_000_000, blocks=48) == 48
+    assert als.item_block_count(0, 0, blocks=10) == 1
+
+
 def test_more_ratings_train_in_more_blocks_up_to_a_bound():
     counts = {10**3: 10, 10**6: 10, 10**9: 316, 10**12: 4000}
     assert {n: als.block_count(n, cores=1000) for n in counts} == counts
