@@ -124,6 +124,20 @@ def test_few_items_train_in_few_blocks():
     assert als.item_block_count(0, 0, blocks=10) == 1
 
 
+def test_a_search_trains_few_items_in_few_blocks(spark, tmp_path, monkeypatch):
+    counts, trainer = [], als.ALS
+
+    def counted(**settings):
+        counts.append((settings["numUserBlocks"], settings["numItemBlocks"]))
+        return trainer(**settings)
+
+    monkeypatch.setattr(als, "ALS", counted)
+    triples = spark.range(60).selectExpr("int(id % 20) uid", "int(id % 7) iid", "double(id % 5) rating")
+    tuning.grid_search(triples, tuning.grid([2], [0.1], [1]), str(tmp_path))
+    tuning.grid_search(triples, tuning.grid([2], [0.1], [1]), str(tmp_path), blocks=3)
+    assert counts == [(als.LEAST_BLOCKS, 1), (3, 3)]
+
+
 def test_more_ratings_train_in_more_blocks_up_to_a_bound():
     counts = {10**3: 10, 10**6: 10, 10**9: 316, 10**12: 4000}
     assert {n: als.block_count(n, cores=1000) for n in counts} == counts
