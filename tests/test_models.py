@@ -144,6 +144,22 @@ def test_more_ratings_train_in_more_blocks_up_to_a_bound():
     assert als.block_count(10**12, cores=1) == als.LEAST_BLOCKS
 
 
+def test_models_trained_at_once_share_the_blocks(spark, tmp_path, monkeypatch):
+    assert als.block_count(20_000_000, cores=12, at_once=3) == 4
+    assert als.block_count(480_000_000, cores=12, at_once=3) == 10  # no block grows without end
+    assert als.block_count(1000, cores=1, at_once=3) == 2  # and none holds everything
+    counts, trainer = [], als.ALS
+
+    def counted(**settings):
+        counts.append(settings["numUserBlocks"])
+        return trainer(**settings)
+
+    monkeypatch.setattr(als, "ALS", counted)
+    triples = spark.range(60).selectExpr("int(id % 20) uid", "int(id % 7) iid", "double(id % 5) rating")
+    tuning.grid_search(triples, tuning.grid([2], [0.1, 0.2], [1]), str(tmp_path))
+    assert counts == [max(2, spark.sparkContext.defaultParallelism // 2)] * 2
+
+
 def test_holdout_counts_add_up(spark, tiny):
     got = {r.split: r for r in models.book_als_holdout(spark, tiny).collect()}
     valid = run_sql(tiny, f"SELECT count(*) AS n FROM book_ratings WHERE {books.VALID}").n[0]
