@@ -160,6 +160,19 @@ def test_models_trained_at_once_share_the_blocks(spark, tmp_path, monkeypatch):
     assert counts == [max(2, spark.sparkContext.defaultParallelism // 2)] * 2
 
 
+def test_training_keeps_few_iterations_on_disk(spark, monkeypatch):
+    intervals, trainer = [], als.ALS
+
+    def noted(**settings):
+        intervals.append(settings["checkpointInterval"])
+        return trainer(**settings)
+
+    monkeypatch.setattr(als, "ALS", noted)
+    triples = spark.range(60).selectExpr("int(id % 20) uid", "int(id % 7) iid", "double(id % 5) rating")
+    als.fit(triples, rank=2, max_iter=4, reg=0.1)
+    assert 1 <= intervals[0] <= 3
+
+
 def test_holdout_counts_add_up(spark, tiny):
     got = {r.split: r for r in models.book_als_holdout(spark, tiny).collect()}
     valid = run_sql(tiny, f"SELECT count(*) AS n FROM book_ratings WHERE {books.VALID}").n[0]
