@@ -19,6 +19,7 @@ Files of earlier versions stay, for readers that still use them;
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from ratingkit.sources import sinks
 
 BUCKETS = 64
+#: About how many rows one task merges and writes to one file.
+ROWS_PER_FILE = 500_000
 _VERSION = "bucket int, buckets int, folder string, version long"
 
 
@@ -67,15 +70,18 @@ def merge(changes: DataFrame, root: str, key: list[str], version: int, buckets:
     sinks.write_table(changes, f"{root}/changes/{attempt}")
     fresh = spark.read.schema(changes.schema).parquet(f"{root}/changes/{attempt}").select("*", bucket)
     touched = sorted(row.bucket for row in fresh.select("bucket").distinct().collect())
-    rows = fresh.withColumn("fresh", F.lit(1))
+    rows, n_rows = fresh.withColumn("fresh", F.lit(1)), fresh.count()
     old = [f"{table[b][1]}/bucket={b}" for b in touched if b in table]
     if old:
         before = spark.read.schema(changes.schema).parquet(*(f"{root}/rows/{path}" for path in old))
-        rows = rows.unionByName(before.select("*", bucket, F.lit(0).alias("fresh")))
+        rows, n_rows = rows.unionByName(before.select("*", bucket, F.lit(0).alias("fresh"))), n_rows + before.count()
     values = [c for c in changes.columns if c not in key]
-    merged = rows.groupBy("bucket", *key).agg(F.max_by(F.struct(*values), "fresh").alias("row")).select("bucket", *key, "row.*")
-    # A large bucket is split over several tasks and files.
-    sinks.write_table(merged.hint("rebalance", "bucket"), f"{root}/rows/{attempt}", partition_by=["bucket"])
+    # A task gets whole buckets, or pieces of large ones, and so writes few files.  Adaptive
+    # execution would see to that too, but it is off where micro-batches are merged.
+    pieces = math.ceil(n_rows / max(1, len(touched)) / ROWS_PER_FILE)
+    dealt = rows.withColumn("piece", F.pmod(F.hash(*key), F.lit(max(1, pieces)))).repartition("bucket", "piece")
+    merged = dealt.groupBy("bucket", "piece", *key).agg(F.max_by(F.struct(*values), "fresh").alias("row")).select("bucket", *key, "row.*")
+    sinks.write_table(merged, f"{root}/rows/{attempt}", partition_by=["bucket"])
     table |= {b: (buckets, attempt) for b in touched}
     listed = spark.createDataFrame([(b, *place) for b, place in table.items()], "bucket int, buckets int, folder string")
     # A single file, so that a version is there as a whole or not at all.

@@ -38,6 +38,30 @@ def test_merged_batches_equal_a_dictionary(spark, tmp_path):
         assert _as_dict(keyed.read(spark, root, SCHEMA)) == expected
 
 
+def test_each_bucket_is_one_file_without_adaptive_execution(spark, tmp_path):
+    rows = {(i, "a"): (float(i), "x") for i in range(400)}
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        keyed.merge(_frame(spark, rows), str(tmp_path), ["id", "part"], 0, buckets=16)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    table = keyed.read(spark, str(tmp_path), SCHEMA)
+    assert len(table.inputFiles()) == 16 and _as_dict(table) == rows
+
+
+def test_large_buckets_are_split_over_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_FILE", 50)
+    rows = {(i, "a"): (float(i), "x") for i in range(400)}
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        keyed.merge(_frame(spark, rows), str(tmp_path), ["id", "part"], 0, buckets=1)
+        keyed.merge(_frame(spark, {(7, "a"): (-1.0, "y")}), str(tmp_path), ["id", "part"], 1)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    table = keyed.read(spark, str(tmp_path), SCHEMA)
+    assert len(table.inputFiles()) > 1 and _as_dict(table) == rows | {(7, "a"): (-1.0, "y")}
+
+
 def test_only_touched_buckets_are_written_and_each_is_read_once(spark, tmp_path):
     root = str(tmp_path)
     rows = {(i, "a"): (float(i), "x") for i in range(200)}
