@@ -42,6 +42,8 @@ ROW_COLUMNS = ["user_key", "item_key", "rating", "ts"]
 BATCH = "batch_id"
 #: A micro-batch takes files up to this size, so that a long backlog is worked off in steps.
 BYTES_PER_TRIGGER = 256 << 30
+#: Files, and so tasks, that a month of a micro-batch is split over.
+FILES_PER_MONTH = 4
 
 ITEM_REVIEWS = "item_key string, n_reviews long, sum_rating double"
 ITEM_REVIEWERS = "item_key string, n_reviewers long"
@@ -131,8 +133,10 @@ def ingest(make_stream, out: str, processing_time: str | None = None):
         .dropDuplicates(ROW_COLUMNS).withColumn("month", utc_month("ts"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        # A large month is split over several tasks and files.
-        write_batch(batch.hint("rebalance", "month"), f"{out}/clean", batch_id, partition_by=["month"])
+        # Adaptive execution is off in micro-batches, so the rows are dealt by hand.
+        # Otherwise every task would write a file for every month.
+        piece = F.pmod(F.xxhash64(*ROW_COLUMNS), F.lit(FILES_PER_MONTH))
+        write_batch(batch.repartition("month", piece), f"{out}/clean", batch_id, partition_by=["month"])
 
     second = _run(fresh.writeStream.foreachBatch(append), f"{out}/_checkpoint_clean",
                   processing_time)

@@ -63,6 +63,15 @@ def test_ingest_survives_restart(spark, request, which):
         .where("rating IS NULL").count()
 
 
+def test_ingest_writes_few_files_for_a_month(spark, tmp_path):
+    # Made-up reviews, all of one month.
+    spark.range(400).selectExpr("string(id) user_key", "string(id % 7) item_key", "double(id % 5 + 1) rating", "id ts") \
+        .write.parquet(f"{tmp_path}/log")
+    stream_jobs.ingest(lambda: stream_jobs.review_stream(spark, f"{tmp_path}/log"), f"{tmp_path}/out")
+    clean = spark.read.parquet(f"{tmp_path}/out/clean")
+    assert clean.count() == 400 and len(clean.inputFiles()) <= stream_jobs.FILES_PER_MONTH
+
+
 def test_item_counts_survive_restart(spark, odd):
     out = _run_with_restart(spark, odd, stream_jobs.item_counts, factory=True)
     items = stream_jobs.item_table(spark, out)
